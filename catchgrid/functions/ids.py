@@ -1,12 +1,15 @@
 """Id assignment that scales: no single-partition window over large data.
 
-* ``record_ids`` gives each catch row an id from its position in its source file.
-  It needs no shuffle, does not depend on how files are split into tasks, and gives
-  exact copies of a row different ids however many copies there are.
-* ``sequential_ids`` numbers rows 1..N in a sort order. Rows are range-partitioned
-  and sorted, the partitioning is checkpointed (its bounds are sampled, so it must
-  not be recomputed), and each partition adds the row count of the partitions
-  before it.
+* ``record_ids`` gives each catch row a content-based id. A row whose source id is
+  unique gets ``2 * id + feed``; exact copies of a row get ids from a separate range
+  (above 2**62), numbered in (feed, id) order. Only the source ids are shuffled to
+  find copies; copies are collapsed with a map-side combined count and re-expanded
+  in bounded chunks, so even a copy group holding a third of all rows is spread over
+  many tasks. Ids depend only on the data, never on how files are split.
+* ``sequential_ids`` numbers rows 1..N in a sort order (optionally by a weight, giving
+  each row a block of ids). Rows are range-partitioned and sorted, the partitioning is
+  checkpointed (its bounds are sampled, so it must not be recomputed), and each
+  partition adds the total of the partitions before it.
 """
 
 from __future__ import annotations
@@ -16,42 +19,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catchgrid.sources.snapshot import SOURCE_FILE, SOURCE_ROW
-
-# Layout of a record id: file number, feed bit, row index within the file.
-ROW_BITS = 40
-FEED_BITS = 1
-MAX_FILES_PER_FEED = 1 << (63 - ROW_BITS - FEED_BITS)
-
-
-def file_numbers(feed_scan: DataFrame) -> DataFrame:
-    """Number the files of a feed scan 0..F-1 in path order.
-
-    The result has one row per input file, a size the driver's file listing already
-    bounds; it is numbered with one small window.
-    """
-    files = feed_scan.select(F.col(SOURCE_FILE)).distinct()
-    return files.select(
-        SOURCE_FILE,
-        (F.row_number().over(Window.orderBy(SOURCE_FILE)) - 1).cast("long").alias("_file_no"),
-    )
-
-
-def record_ids(rows: DataFrame, files: DataFrame, feed: int, name: str) -> DataFrame:
-    """Add a stable, distinct long id from the row's source file and row index."""
-    packed = (
-        F.shiftleft(F.col("_file_no"), ROW_BITS + FEED_BITS)
-        + F.lit(feed << ROW_BITS).cast("long")
-        + F.col(SOURCE_ROW)
-    )
-    guard = F.when(
-        (F.col("_file_no") >= MAX_FILES_PER_FEED) | (F.col(SOURCE_ROW) >= (1 << ROW_BITS)),
-        F.raise_error(F.lit("record id space exceeded: too many files or rows per file")),
-    ).otherwise(packed)
-    # The file table is bounded by the number of input files (see file_numbers).
-    return rows.join(F.broadcast(files), SOURCE_FILE).withColumn(name, guard.cast("long")).drop(
-        "_file_no"
-    )
+COPY_BASE = 1 << 62
+FEED_SPAN = 1 << 61
+COPY_CHUNK = 1 << 16
+# A set of repeated ids up to this many rows is broadcast; its size is counted first.
+BROADCAST_ID_LIMIT = 2_000_000
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -59,11 +31,12 @@ def _order(cols: Sequence[str | Column]) -> list[Column]:
 
 
 def sequential_ids(df: DataFrame, order_cols: Sequence[str | Column], name: str,
-                   partitions: int | None = None) -> DataFrame:
-    """Number the rows 1..N in ascending ``order_cols`` (nulls last); ties in any order.
+                   weight: str | None = None, start: int = 1, partitions: int | None = None) -> DataFrame:
+    """Number the rows in ascending ``order_cols`` (nulls last); ties in any order.
 
-    The result is read from a reliable checkpoint, so it is computed once and survives
-    lost executors.
+    Without ``weight`` rows get ``start, start+1, ...``. With ``weight`` each row gets
+    the first id of a block of ``weight`` ids. The result is read back from a reliable
+    checkpoint, so it is computed once and survives lost executors.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -75,15 +48,21 @@ def sequential_ids(df: DataFrame, order_cols: Sequence[str | Column], name: str,
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
-    sizes = ranged.groupBy("_part").agg((F.max(local) + 1).alias("_size"))
+    if weight is None:
+        local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+        sizes = ranged.groupBy("_part").agg((F.max(local) + 1).alias("_size"))
+    else:
+        before_in_part = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
+            Window.unboundedPreceding, -1)
+        ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before_in_part), F.lit(0)))
+        local = F.col("_local")
+        sizes = ranged.groupBy("_part").agg(F.sum(weight).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per range partition: a bound fixed by ``partitions``.
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + local + 1).cast("long")).drop(
-        "_part", "_pos", "_offset"
-    )
+    value = F.col("_offset") + local + F.lit(start)
+    return numbered.withColumn(name, value.cast("long")).drop("_part", "_pos", "_offset", "_local")
 
 
 def dense_ids(df: DataFrame, key_cols: Sequence[str], name: str) -> DataFrame:
@@ -95,3 +74,45 @@ def dense_ids(df: DataFrame, key_cols: Sequence[str], name: str) -> DataFrame:
     cond = [df[c].eqNullSafe(keys[c]) for c in key_cols]
     joined = df.join(keys, cond, "inner")
     return joined.select(*[df[c] for c in df.columns], keys[name])
+
+
+def _explode_copies(variants: DataFrame, count_col: str, index_col: str) -> DataFrame:
+    """One row per copy, ``index_col`` = 0..count-1; big groups are split into chunks first."""
+    small = variants.filter(F.col(count_col) <= COPY_CHUNK).withColumn(
+        index_col, F.explode(F.sequence(F.lit(0).cast("long"), F.col(count_col) - 1)))
+    big = variants.filter(F.col(count_col) > COPY_CHUNK).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                       F.floor((F.col(count_col) - 1) / COPY_CHUNK).cast("long"))))
+    big = big.repartition("_chunk").withColumn(
+        index_col,
+        F.explode(F.sequence(F.col("_chunk") * COPY_CHUNK,
+                             F.least(F.col(count_col), (F.col("_chunk") + 1) * COPY_CHUNK) - 1)),
+    ).drop("_chunk")
+    return small.unionByName(big)
+
+
+def record_ids(rows: DataFrame, source_id: str, feed: int, cols: Sequence[str], name: str) -> DataFrame:
+    """Add a content-based, distinct id to every row of one feed (copies included).
+
+    ``source_id`` is the feed's own row id; ``cols`` are the columns of the output rows.
+    """
+    counts = rows.groupBy(source_id).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = counts.filter(F.col("_copies") > 1).select(source_id).checkpoint(eager=True)
+    size = repeated.count()
+    repeated_side = F.broadcast(repeated) if size <= BROADCAST_ID_LIMIT else repeated
+
+    guard = F.when(
+        (F.col(source_id) < 0) | (F.col(source_id) >= FEED_SPAN // 2),
+        F.raise_error(F.lit("source id outside the record id range")),
+    )
+    single = rows.join(repeated_side, source_id, "left_anti").withColumn(
+        name, guard.otherwise(F.col(source_id) * 2 + F.lit(feed)).cast("long"))
+
+    copies = rows.join(repeated_side, source_id, "left_semi")
+    variants = copies.groupBy(source_id, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = sequential_ids(variants, [source_id, *cols], "_first", weight="_n", start=0)
+    expanded = _explode_copies(numbered, "_n", "_k")
+    multi = expanded.withColumn(
+        name, (F.lit(COPY_BASE + feed * FEED_SPAN) + F.col("_first") + F.col("_k")).cast("long"))
+    out_cols = [name, source_id, *cols]
+    return single.select(*out_cols).unionByName(multi.select(*out_cols))

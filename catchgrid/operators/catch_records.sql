@@ -1,0 +1,28 @@
+-- uses: main_feed_rows, gridded_feed_rows
+WITH u AS (
+  SELECT 0 AS feed, source_id, raw_catch_id, layer, fishing_entity_id, eez_id, fao_area_id, year,
+    taxon_key, amount, sector, catch_type_id, reporting_status_id, input, gear_type_id, ices_area,
+    big_cell_id, ccamlr_area, nafo_division, area_id, area_type
+  FROM main_feed_rows
+  UNION ALL
+  SELECT 1, source_id, raw_catch_id, layer, fishing_entity_id, eez_id, fao_area_id, year,
+    taxon_key, amount, sector, catch_type_id, reporting_status_id, input, gear_type_id, ices_area,
+    big_cell_id, ccamlr_area, nafo_division, area_id, area_type
+  FROM gridded_feed_rows
+), n AS (
+  SELECT *, count(*) OVER (PARTITION BY feed, source_id) AS copies,
+    row_number() OVER (PARTITION BY feed, source_id) - 1 AS copy_no
+  FROM u
+), firsts AS (
+  SELECT feed, source_id,
+    SUM(copies) OVER (PARTITION BY feed ORDER BY source_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM (SELECT DISTINCT feed, source_id, copies FROM n WHERE copies > 1) d
+)
+SELECT CAST(CASE WHEN n.copies = 1 THEN n.source_id * 2 + n.feed
+            ELSE 4611686018427387904 + n.feed * 2305843009213693952 + COALESCE(f.before, 0) + n.copy_no
+       END AS BIGINT) AS universal_data_id,
+  raw_catch_id, layer, fishing_entity_id, eez_id, fao_area_id, year, taxon_key, amount, sector,
+  catch_type_id, reporting_status_id, input, gear_type_id, ices_area, big_cell_id, ccamlr_area,
+  nafo_division, area_id, area_type
+FROM n LEFT JOIN firsts f USING (feed, source_id)

@@ -14,14 +14,11 @@ from catchgrid.functions.columns import classify_area_type
 from catchgrid.functions.ids import record_ids
 from catchgrid.functions.lookups import allocation_years, code_entries, code_lookup, unique_lookup
 from catchgrid.schemas import CATCH_RECORD_COLUMNS
-from catchgrid.sources.snapshot import SOURCE_FILE, SOURCE_ROW
 
 MAIN_FEED = 0
 GRIDDED_FEED = 1
-
-
-def _keep_hidden(df: DataFrame) -> list[str]:
-    return [c for c in (SOURCE_FILE, SOURCE_ROW) if c in df.columns]
+# The feed's own row id, carried along so records can be given ids.
+SOURCE_ID = "_source_id"
 
 
 def sub_area_combos(zone_combo: DataFrame) -> DataFrame:
@@ -100,7 +97,7 @@ def normalise_main_feed(catch: DataFrame, code_list: DataFrame, zone_combo: Data
         "layer", "fishing_entity_id", "eez_id", "fao_area_id", "year", "taxon_key", "amount",
         "sector", "catch_type_id", "reporting_status_id", "input", "gear_type_id", "ices_area",
         F.lit(None).cast("int").alias("big_cell_id"), "ccamlr_area", "nafo_division",
-        area_id.cast("int").alias("area_id"), "area_type", *_keep_hidden(rows),
+        area_id.cast("int").alias("area_id"), "area_type", F.col("id").alias(SOURCE_ID),
     )
 
 
@@ -142,7 +139,7 @@ def normalise_gridded_feed(gridded: DataFrame, code_list: DataFrame) -> DataFram
         null_str.alias("nafo_division"),
         F.lit(None).cast("int").alias("area_id"),
         F.lit(rules.AREA_HYBRID).alias("area_type"),
-        *_keep_hidden(rows),
+        F.col("row_id").alias(SOURCE_ID),
     )
 
 
@@ -150,15 +147,14 @@ def public_records(df: DataFrame) -> DataFrame:
     return df.select(*CATCH_RECORD_COLUMNS)
 
 
-def catch_records(main_rows: DataFrame, gridded_rows: DataFrame, main_files: DataFrame,
-                  gridded_files: DataFrame) -> DataFrame:
+def catch_records(main_rows: DataFrame, gridded_rows: DataFrame) -> DataFrame:
     """Bag union of both normalised feeds with a universal record id.
 
-    The id comes from each row's source position, so it is distinct for every row
-    (copies included) and the same on every run over the same files.
+    The id depends only on the record's content and its feed's row id, so it is
+    distinct for every row (copies included) and the same on every run.
     """
-    main = record_ids(main_rows, main_files, MAIN_FEED, "universal_data_id")
-    grid = record_ids(gridded_rows, gridded_files, GRIDDED_FEED, "universal_data_id")
+    main = record_ids(main_rows, SOURCE_ID, MAIN_FEED, CATCH_RECORD_COLUMNS, "universal_data_id")
+    grid = record_ids(gridded_rows, SOURCE_ID, GRIDDED_FEED, CATCH_RECORD_COLUMNS, "universal_data_id")
     cols = ["universal_data_id", *CATCH_RECORD_COLUMNS]
     return main.select(*cols).unionByName(grid.select(*cols))
 

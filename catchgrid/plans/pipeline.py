@@ -12,7 +12,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchgrid.functions.ids import file_numbers
 from catchgrid.operators import allocate, areas, cells, depth, hybrid, records, resolve
 from catchgrid.rules import Repairs
 from catchgrid.session import ensure_checkpoint_dir
@@ -61,9 +60,7 @@ class Pipeline:
 
     @cached_property
     def catch_records(self) -> DataFrame:
-        s = self.snapshot
-        return records.catch_records(self.main_rows, self.gridded_rows,
-                                     file_numbers(s.reconstructed_catch), file_numbers(s.gridded_catch))
+        return records.catch_records(self.main_rows, self.gridded_rows)
 
     @cached_property
     def shared_catch_records(self) -> DataFrame:

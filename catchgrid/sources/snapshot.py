@@ -2,8 +2,6 @@
 
 Every input table is read with its declared schema, so a file whose columns
 cannot be read as the declared types fails the job instead of being coerced.
-The two catch feeds also carry each row's position in its source file, which
-gives records ids that are stable between runs without any shuffle.
 """
 
 from __future__ import annotations
@@ -13,10 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.schemas import CATCH_FEEDS, INPUT_SCHEMAS, INPUT_TABLES
-
-SOURCE_FILE = "_source_file"
-SOURCE_ROW = "_source_row"
+from catchgrid.schemas import INPUT_SCHEMAS, INPUT_TABLES
 
 
 def table_path(root: str, name: str) -> str:
@@ -28,15 +23,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def with_source_position(df: DataFrame) -> DataFrame:
-    """Add each row's source file and row index; only valid directly on a file scan."""
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias(SOURCE_FILE),
-        F.col("_metadata.row_index").alias(SOURCE_ROW),
-    )
-
-
 @dataclass
 class Snapshot:
     """The twelve input tables of one snapshot, as typed DataFrames."""
@@ -46,13 +32,7 @@ class Snapshot:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Snapshot":
-        tables = {}
-        for name in INPUT_TABLES:
-            df = read_table(spark, root, name)
-            if name in CATCH_FEEDS:
-                df = with_source_position(df)
-            tables[name] = df
-        return cls(spark, tables)
+        return cls(spark, {name: read_table(spark, root, name) for name in INPUT_TABLES})
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
@@ -61,8 +41,7 @@ class Snapshot:
         raise AttributeError(name)
 
     def public(self, name: str) -> DataFrame:
-        """The table with its declared columns only."""
-        return self.tables[name].select(*INPUT_SCHEMAS[name].fieldNames())
+        return self.tables[name]
 
     def register(self) -> None:
         """Register every table as a temporary view under its own name."""
