@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.operators import allocate
+from catchgrid.operators import allocate, quality, reports
+from catchgrid.plans import jobs
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
+from catchgrid.session import run_folder
+from catchgrid.sources.snapshot import Snapshot, input_health_check as health_check, scan_snapshot
 
 
 def _pipeline(spark: SparkSession, root: str, repairs: Repairs = Repairs()) -> Pipeline:
@@ -222,3 +225,199 @@ def catch_allocation_one_entity(spark: SparkSession, root: str, entity_id: int |
 def repaired_catch_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Full allocation with every repair switched on."""
     return _pipeline(spark, root, Repairs.all()).catch_allocation
+
+
+# ----- reports ------------------------------------------------------------------------
+def _report_rows(p: Pipeline) -> DataFrame:
+    pooled = allocate.pooled_rows(p.adjusted_records, p.area_taxon_totals, p.roster_fleets, ("year",))
+    return reports.record_rows(pooled)
+
+
+def allocated_catch_by_cell_year(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted allocated catch per grid cell and year."""
+    p = _pipeline(spark, root)
+    return reports.allocated_catch_by_cell_year(_report_rows(p), p.cell_weights)
+
+
+def allocated_catch_by_eez_year(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted allocated catch per zone of the receiving simple area and year."""
+    p = _pipeline(spark, root)
+    return reports.allocated_catch_by_eez_year(_report_rows(p), p.cell_weights, p.simple_areas)
+
+
+def allocated_catch_by_entity_year(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted allocated catch and cells reached per original fleet and year."""
+    p = _pipeline(spark, root)
+    return reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+
+
+def allocated_catch_by_taxon_year(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted allocated catch, cells and records per taxon and year."""
+    p = _pipeline(spark, root)
+    return reports.allocated_catch_by_taxon_year(_report_rows(p), p.cell_weights)
+
+
+def foreign_zone_catch_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each fleet's allocated catch taken outside its home zones."""
+    p = _pipeline(spark, root)
+    return reports.foreign_zone_catch_share(_report_rows(p), p.cell_weights, p.simple_areas,
+                                            p.snapshot.eez_zone)
+
+
+def top_cells_by_catch(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cells with most allocated catch in each year."""
+    return reports.top_cells_by_catch(allocated_catch_by_cell_year(spark, root))
+
+
+def cell_catch_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate percentiles of per-cell allocated catch per year."""
+    return reports.cell_catch_percentiles(allocated_catch_by_cell_year(spark, root))
+
+
+def distinct_cells_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct cells each fleet's catch reaches."""
+    p = _pipeline(spark, root)
+    return reports.distinct_cells_approx(_report_rows(p), p.cell_weights)
+
+
+def allocation_conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against allocated catch per fleet and year."""
+    p = _pipeline(spark, root)
+    by_fleet = reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+    return reports.allocation_conservation_check(p.shared_catch_records, by_fleet)
+
+
+def unallocated_catch_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Every source row without allocation, by first cause."""
+    p = _pipeline(spark, root)
+    s = p.snapshot
+    return reports.unallocated_catch_causes(s.reconstructed_catch, s.gridded_catch, s.code_list,
+                                            p.shared_resolved_records, p.weight_totals, p.roster_fleets)
+
+
+def catch_summary_by_area_type(spark: SparkSession, root: str) -> DataFrame:
+    """Records and catch per area type and year."""
+    return reports.catch_summary_by_area_type(_pipeline(spark, root).catch_records)
+
+
+def hybrid_share_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each fleet's catch with an unknown location."""
+    return reports.hybrid_share_by_entity(_pipeline(spark, root).catch_records)
+
+
+def access_zone_count_by_entity_year(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign zones each fleet could access per allocation year."""
+    s = _pipeline(spark, root).snapshot
+    return reports.access_zone_count_by_entity_year(s.access_agreement, s.code_list)
+
+
+def depth_adjusted_share_by_taxon(spark: SparkSession, root: str) -> DataFrame:
+    """Records narrowed to depth areas per taxon."""
+    return reports.depth_adjusted_share_by_taxon(_pipeline(spark, root).adjusted_records)
+
+
+def eez_catch_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change of reported catch per known zone."""
+    return reports.eez_catch_trend(_pipeline(spark, root).main_catch_records)
+
+
+# ----- data quality ---------------------------------------------------------------------
+def catch_record_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Main-feed rows that fail a validation rule, with the first failing rule."""
+    s = Snapshot.read(spark, root)
+    return quality.catch_record_validation(s.reconstructed_catch, s.code_list, s.taxon)
+
+
+def gridded_catch_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Gridded-feed rows that cannot be allocated, with the first failing rule."""
+    s = Snapshot.read(spark, root)
+    return quality.gridded_catch_validation(s.gridded_catch, s.code_list)
+
+
+def catch_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """Record ids delivered more than once, and whether the copies are identical."""
+    return quality.catch_duplicate_report(Snapshot.read(spark, root).reconstructed_catch)
+
+
+def taxon_distribution_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Species range rows that are out of range, unknown or repeated."""
+    s = Snapshot.read(spark, root)
+    return quality.taxon_distribution_validation(s.taxon_distribution, s.taxon, s.ocean_cell)
+
+
+def area_cell_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Cell assignments pointing to unknown cells or areas."""
+    s = Snapshot.read(spark, root)
+    return quality.area_cell_orphans(s.area_cell_assignment, s.ocean_cell, s.simple_area_source)
+
+
+def lookup_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """Lookup keys listed more than once."""
+    s = Snapshot.read(spark, root)
+    return quality.lookup_key_check(s.code_list, s.zone_combo, s.simple_area_source)
+
+
+def taxon_substitute_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Final stand-in taxon of each substitute chain."""
+    return quality.taxon_substitute_closure(Snapshot.read(spark, root).code_list)
+
+
+# ----- inputs, jobs and exports ----------------------------------------------------------
+def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Read and register every input table; row counts per table."""
+    return scan_snapshot(spark, root)
+
+
+def input_health_check(spark: SparkSession, root: str) -> DataFrame:
+    """Readable, empty or broken status of every input table."""
+    return health_check(spark, root)
+
+
+def setup_derived_tables(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Build and store all derived tables (in a new run folder unless one is given)."""
+    return jobs.setup_derived_tables(spark, root, output_root or run_folder(spark, "setup"))
+
+
+def export_support_tables(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """CSV exports of the allocation support tables."""
+    return jobs.export_support_tables(_pipeline(spark, root), output_root or run_folder(spark, "support"))
+
+
+def export_entity_allocations(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """One CSV folder per fleet of the allocation result."""
+    p = _pipeline(spark, root)
+    return jobs.export_entity_allocations(p.catch_allocation, output_root or run_folder(spark, "allocations"))
+
+
+def allocate_all_entities(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """The allocate job; returns the stored allocation rows."""
+    return jobs.allocate_all_entities(spark, root, output_root or run_folder(spark, "allocate"))
+
+
+# ----- streaming ------------------------------------------------------------------------
+def catch_feed_stream_ingest(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Stream the main feed's files through normalisation into a partitioned table."""
+    from catchgrid.streaming import ingest
+
+    out = output_root or run_folder(spark, "catch-stream")
+    return ingest.catch_feed_stream_ingest(spark, root, root, f"{out}/records", f"{out}/_checkpoint",
+                                           pattern="reconstructed_catch*.parquet")
+
+
+def gridded_feed_stream_ingest(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Stream the gridded feed's files through normalisation."""
+    from catchgrid.streaming import ingest
+
+    out = output_root or run_folder(spark, "gridded-stream")
+    return ingest.gridded_feed_stream_ingest(spark, root, root, f"{out}/records", f"{out}/_checkpoint",
+                                             pattern="gridded_catch*.parquet")
+
+
+def allocation_stream_refresh(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Refresh the weighted allocation from both feeds' arriving files."""
+    from catchgrid.streaming import ingest
+
+    out = output_root or run_folder(spark, "allocation-stream")
+    return ingest.allocation_stream_refresh(spark, root, root, root, out,
+                                            main_pattern="reconstructed_catch*.parquet",
+                                            gridded_pattern="gridded_catch*.parquet")

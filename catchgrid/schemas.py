@@ -84,6 +84,13 @@ CATCH_RECORD_COLUMNS = (
     "ices_area", "big_cell_id", "ccamlr_area", "nafo_division", "area_id", "area_type",
 )
 
+CATCH_RECORD_SCHEMA = _schema(
+    "raw_catch_id BIGINT, layer INT, fishing_entity_id INT, eez_id INT, fao_area_id INT, year INT, "
+    "taxon_key INT, amount DOUBLE, sector STRING, catch_type_id INT, reporting_status_id INT, "
+    "input STRING, gear_type_id INT, ices_area STRING, big_cell_id INT, ccamlr_area STRING, "
+    "nafo_division STRING, area_id INT, area_type STRING"
+)
+
 SIMPLE_AREA_COLUMNS = (
     "allocation_simple_area_id", "marine_layer_id", "area_id", "fao_area_id", "active",
     "inherited_att_belongs_to_reconstruction_eez_id", "inherited_att_is_ifa",
