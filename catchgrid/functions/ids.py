@@ -91,13 +91,23 @@ def _explode_copies(variants: DataFrame, count_col: str, index_col: str) -> Data
     return small.unionByName(big)
 
 
-def record_ids(rows: DataFrame, source_id: str, feed: int, cols: Sequence[str], name: str) -> DataFrame:
+def repeated_ids(source_ids: DataFrame) -> DataFrame:
+    """Source ids held by more than one row; only the id column is read and shuffled."""
+    counts = source_ids.groupBy(source_ids.columns[0]).agg(F.count(F.lit(1)).alias("_copies"))
+    return counts.filter(F.col("_copies") > 1).select(source_ids.columns[0])
+
+
+def record_ids(rows: DataFrame, source_id: str, feed: int, cols: Sequence[str], name: str,
+               repeated: DataFrame | None = None) -> DataFrame:
     """Add a content-based, distinct id to every row of one feed (copies included).
 
     ``source_id`` is the feed's own row id; ``cols`` are the columns of the output rows.
+    ``repeated`` lists the ids held by several source rows (found from the raw feed's id
+    column when given, else from ``rows``); only rows with such an id are grouped.
     """
-    counts = rows.groupBy(source_id).agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = counts.filter(F.col("_copies") > 1).select(source_id).checkpoint(eager=True)
+    if repeated is None:
+        repeated = repeated_ids(rows.select(source_id))
+    repeated = repeated.toDF(source_id).checkpoint(eager=True)
     size = repeated.count()
     repeated_side = F.broadcast(repeated) if size <= BROADCAST_ID_LIMIT else repeated
 

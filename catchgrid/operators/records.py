@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catchgrid import rules
 from catchgrid.functions.columns import classify_area_type
-from catchgrid.functions.ids import record_ids
+from catchgrid.functions.ids import record_ids, repeated_ids
 from catchgrid.functions.lookups import allocation_years, code_entries, code_lookup, unique_lookup
 from catchgrid.schemas import CATCH_RECORD_COLUMNS
 
@@ -147,14 +147,19 @@ def public_records(df: DataFrame) -> DataFrame:
     return df.select(*CATCH_RECORD_COLUMNS)
 
 
-def catch_records(main_rows: DataFrame, gridded_rows: DataFrame) -> DataFrame:
+def catch_records(main_rows: DataFrame, gridded_rows: DataFrame, main_ids: DataFrame | None = None,
+                  gridded_ids: DataFrame | None = None) -> DataFrame:
     """Bag union of both normalised feeds with a universal record id.
 
     The id depends only on the record's content and its feed's row id, so it is
-    distinct for every row (copies included) and the same on every run.
+    distinct for every row (copies included) and the same on every run. ``main_ids``
+    and ``gridded_ids`` are the raw feeds' id columns, used to find repeated ids
+    without normalising the feeds twice.
     """
-    main = record_ids(main_rows, SOURCE_ID, MAIN_FEED, CATCH_RECORD_COLUMNS, "universal_data_id")
-    grid = record_ids(gridded_rows, SOURCE_ID, GRIDDED_FEED, CATCH_RECORD_COLUMNS, "universal_data_id")
+    main = record_ids(main_rows, SOURCE_ID, MAIN_FEED, CATCH_RECORD_COLUMNS, "universal_data_id",
+                      None if main_ids is None else repeated_ids(main_ids))
+    grid = record_ids(gridded_rows, SOURCE_ID, GRIDDED_FEED, CATCH_RECORD_COLUMNS, "universal_data_id",
+                      None if gridded_ids is None else repeated_ids(gridded_ids))
     cols = ["universal_data_id", *CATCH_RECORD_COLUMNS]
     return main.select(*cols).unionByName(grid.select(*cols))
 

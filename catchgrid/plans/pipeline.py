@@ -60,7 +60,9 @@ class Pipeline:
 
     @cached_property
     def catch_records(self) -> DataFrame:
-        return records.catch_records(self.main_rows, self.gridded_rows)
+        s = self.snapshot
+        return records.catch_records(self.main_rows, self.gridded_rows,
+                                     s.reconstructed_catch.select("id"), s.gridded_catch.select("row_id"))
 
     @cached_property
     def shared_catch_records(self) -> DataFrame:
@@ -98,9 +100,13 @@ class Pipeline:
     def hybrid_contexts(self) -> DataFrame:
         return hybrid.hybrid_contexts(self.hybrid_records, self.agreement_eezs, self.undeclared_eezs)
 
+    @cached_property
+    def shared_hybrid_contexts(self) -> DataFrame:
+        return self._shared(self.hybrid_contexts)
+
     @cached_property
     def hybrid_areas(self) -> DataFrame:
-        return hybrid.hybrid_areas(self.hybrid_contexts, self.snapshot.zone_combo, self.repairs)
+        return hybrid.hybrid_areas(self.shared_hybrid_contexts, self.snapshot.zone_combo, self.repairs)
 
     @cached_property
     def hybrid_area_members(self) -> DataFrame:
