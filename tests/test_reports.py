@@ -88,5 +88,9 @@ def test_top_cells_and_percentiles(setup):
         n = len(values)
         assert r["n_cells"] == n
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
-            rank = sum(1 for x in values if x <= v)
-            assert abs(rank - math.ceil(q * n)) <= 0.01 * n + 1
+            # Tied values share one rank span: v may stand for any rank from the
+            # count below it plus one up to the count at or below it.
+            below = sum(1 for x in values if x < v)
+            at_or_below = sum(1 for x in values if x <= v)
+            target = math.ceil(q * n)
+            assert below + 1 - (0.01 * n + 1) <= target <= at_or_below + 0.01 * n + 1
