@@ -57,12 +57,19 @@ def sequential_ids(df: DataFrame, order_cols: Sequence[str | Column], name: str,
         ranged = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before_in_part), F.lit(0)))
         local = F.col("_local")
         sizes = ranged.groupBy("_part").agg(F.sum(weight).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per range partition: a bound fixed by ``partitions``.
-    numbered = ranged.join(F.broadcast(offsets), "_part")
-    value = F.col("_offset") + local + F.lit(start)
-    return numbered.withColumn(name, value.cast("long")).drop("_part", "_pos", "_offset", "_local")
+    # One size per range partition (a bound fixed by ``partitions``), summed on the
+    # driver into each partition's first id, as RDD.zipWithIndex does. The offsets
+    # are then a constant of the plan, so later reads of the ids cost no extra job.
+    counts = {row["_part"]: row["_size"] for row in sizes.collect()}
+    offsets, total = [], 0
+    for part in range(max(counts, default=-1) + 1):
+        offsets.append(total)
+        total += counts.get(part, 0) or 0
+    if not offsets:
+        offsets = [0]
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_part") + 1)
+    value = offset + local + F.lit(start)
+    return ranged.withColumn(name, value.cast("long")).drop("_part", "_pos", "_local")
 
 
 def dense_ids(df: DataFrame, key_cols: Sequence[str], name: str) -> DataFrame:

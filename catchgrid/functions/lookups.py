@@ -24,8 +24,11 @@ def unique_lookup(df: DataFrame, keys: Sequence[str], values: Sequence[str], lab
     """One row per key of ``df`` with its values; the job fails if a key is held twice.
 
     The first key column carries the guard, so any join on the lookup evaluates it.
+    Lookups are reference lists bounded by the domain (codes, zones, areas; at most
+    one row per grid cell), so they are checked in one task instead of being shuffled:
+    a lookup costs no exchange of its own before it is broadcast.
     """
-    counted = df.groupBy(*keys).agg(
+    counted = df.coalesce(1).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_lookup_rows"), *[F.first(v).alias(v) for v in values]
     )
     message = F.concat(F.lit(f"lookup {label} holds a key more than once: "), key_text(keys))

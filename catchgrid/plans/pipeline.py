@@ -1,7 +1,7 @@
 """The allocation pipeline: every derived table as a lazily built, cached stage.
 
-Stages that several later stages read (catch records, resolved records and the
-final fact table) are cut from their lineage with a reliable checkpoint into the
+Stages that several later stages read (catch records, resolved records, the
+final fact table and the cell weights) are cut from their lineage with a reliable checkpoint into the
 shared checkpoint folder: each is computed once per pipeline, later plans stay
 small, and a lost executor never forces the upstream stages to run again.
 """
@@ -202,8 +202,10 @@ class Pipeline:
     # ----- allocation ----------------------------------------------------------------
     @cached_property
     def cell_weights(self) -> DataFrame:
-        return allocate.cell_weights(self.adjusted_records, self.unique_area_cells,
-                                     self.snapshot.taxon_distribution)
+        # Read twice by every allocation (pair totals, then the fan-out to cells) and
+        # by the reports, so it is written once rather than joined again each time.
+        return self._shared(allocate.cell_weights(self.adjusted_records, self.unique_area_cells,
+                                                  self.snapshot.taxon_distribution))
 
     @cached_property
     def area_taxon_totals(self) -> DataFrame:
