@@ -20,24 +20,28 @@ from catchgrid.sinks.tables import (
 )
 from catchgrid.sources.snapshot import input_health_check
 
-# Derived tables in build order: (name, pipeline stages it replaces, partition columns).
+# Derived tables in build order: (name, pipeline stages it replaces, partition columns,
+# bucket columns). Tables are bucketed on the keys their readers join or group on, into
+# as many buckets as the session's shuffle partitions, so a later read of the stored
+# table (a resumed run, the allocate job) joins it without shuffling it again.
 DERIVED_TABLES = (
-    ("catch_records", ("catch_records", "shared_catch_records"), ("area_type",)),
-    ("simple_areas", ("simple_areas",), ()),
-    ("simple_area_cells", ("simple_area_cells",), ()),
-    ("hybrid_areas", ("hybrid_areas",), ()),
-    ("hybrid_area_members", ("hybrid_area_members",), ()),
+    ("catch_records", ("catch_records", "shared_catch_records"), ("area_type",), ()),
+    ("simple_areas", ("simple_areas",), (), ()),
+    ("simple_area_cells", ("simple_area_cells",), (), ("allocation_simple_area_id",)),
+    ("hybrid_areas", ("hybrid_areas",), (), ()),
+    ("hybrid_area_members", ("hybrid_area_members",), (), ("contains_simple_area_id",)),
     ("resolved_records", ("resolved_records", "shared_resolved_records"),
-     ("allocation_area_type_id", "data_layer_id")),
-    ("depth_eligible_records", ("depth_eligible_records",), ()),
-    ("depth_band_areas", ("depth_band_areas",), ("local_depth_adjustment_row_id",)),
-    ("depth_coverage", ("depth_coverage",), ()),
-    ("depth_areas", ("depth_areas",), ()),
-    ("adjusted_records", ("adjusted_records",), ("allocation_area_type_id", "data_layer_id")),
-    ("depth_area_cells", ("depth_area_cells",), ()),
-    ("generic_area_cells", ("generic_area_cells",), ("allocation_area_type_id", "data_layer_id")),
-    ("unique_areas", ("unique_areas",), ()),
-    ("unique_area_cells", ("unique_area_cells",), ()),
+     ("allocation_area_type_id", "data_layer_id"), ()),
+    ("depth_eligible_records", ("depth_eligible_records",), (), ("generic_allocation_area_id", "taxon_key")),
+    ("depth_band_areas", ("depth_band_areas",), ("local_depth_adjustment_row_id",), ()),
+    ("depth_coverage", ("depth_coverage",), (), ("allocation_simple_area_id", "taxon_key")),
+    ("depth_areas", ("depth_areas",), (), ("allocation_simple_area_id", "taxon_key")),
+    ("adjusted_records", ("adjusted_records",), ("allocation_area_type_id", "data_layer_id"),
+     ("unique_area_id", "taxon_key")),
+    ("depth_area_cells", ("depth_area_cells",), (), ()),
+    ("generic_area_cells", ("generic_area_cells",), ("allocation_area_type_id", "data_layer_id"), ()),
+    ("unique_areas", ("unique_areas",), (), ()),
+    ("unique_area_cells", ("unique_area_cells",), (), ("unique_area_id",)),
 )
 
 SUPPORT_TABLES = ("area_cell_assignment", "simple_areas", "ocean_cell", "adjusted_records")
@@ -65,10 +69,11 @@ def setup_derived_tables(spark: SparkSession, snapshot_root: str, output_root: s
 
     pipeline = Pipeline.open(spark, snapshot_root, repairs)
     report = []
-    for name, stages, partition_by in DERIVED_TABLES:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, stages, partition_by, bucket_by in DERIVED_TABLES:
         root = _join(output_root, name)
         record, built = write_once(lambda: getattr(pipeline, stages[0]), root, spark,
-                                   partition_by=partition_by)
+                                   partition_by=partition_by, bucket_by=bucket_by, buckets=buckets)
         stored = read_committed(spark, root)
         for stage in stages:
             pipeline.__dict__[stage] = stored

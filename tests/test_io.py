@@ -32,6 +32,24 @@ def test_write_once_skips_a_complete_table(spark, folder):
     assert sorted(r[0] for r in read_committed(spark, f"{folder}/t").select("id").collect()) == list(range(10))
 
 
+def test_bucketed_table_round_trips_and_groups_without_a_shuffle(spark, folder):
+    df = spark.range(200).select(
+        (F.col("id") % 7).alias("area"), (F.col("id") % 2).cast("int").alias("layer"),
+        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 1.5).alias("amount"))
+    record, written = write_once(lambda: df, f"{folder}/b", spark, partition_by=("layer",),
+                                 bucket_by=("area",), buckets=4)
+    assert written and record["row_count"] == 200 and record["buckets"] == 4
+    stored = read_committed(spark, f"{folder}/b")
+    assert stored.columns == df.columns
+    def key(row):
+        return (row["area"], row["layer"], row["amount"] is None, row["amount"] or 0.0)
+    assert sorted(stored.collect(), key=key) == sorted(df.collect(), key=key)
+    plan = stored.groupBy("area").agg(F.sum("amount"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    # A second read (as by a resumed run) registers the stored files again.
+    assert read_committed(spark, f"{folder}/b").count() == 200
+
+
 def test_an_unfinished_attempt_is_never_read(spark, folder):
     spark.range(5).write.parquet(f"{folder}/t/attempt-stopped")  # an attempt without a commit record
     assert commit_record(spark, f"{folder}/t") is None
