@@ -71,7 +71,7 @@ def allocate(adjusted: DataFrame, totals: DataFrame, weights: DataFrame, fleets:
              weighted: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per (record row, cell of its area with a range row for its taxon).
 
-    As written by the original method the share is catch / total weight for every cell;
+    As written by the standard method the share is catch / total weight for every cell;
     ``weighted`` multiplies by the cell's weight so the shares add up to the catch.
     """
     rows = pooled_rows(adjusted, totals, fleets, extra)

@@ -65,7 +65,7 @@ def hybrid_contexts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hybrid_areas(spark: SparkSession, root: str) -> DataFrame:
-    """Hybrid allocation areas, as the original method builds them."""
+    """Hybrid allocation areas, as the standard method builds them."""
     return _pipeline(spark, root).hybrid_areas
 
 
@@ -192,7 +192,7 @@ def entity_roster(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catch_allocation(spark: SparkSession, root: str) -> DataFrame:
-    """Allocation as the original method computes it (same share for every cell)."""
+    """Allocation as the standard method computes it (same share for every cell)."""
     return _pipeline(spark, root).catch_allocation
 
 

@@ -1,8 +1,8 @@
 """Domain constants and the opt-in repairs of the allocation method.
 
 The constants are the fixed codes of the catch data model. The repairs switch
-off behaviours of the original method that lose or double catch; by default
-every operator reproduces the original method exactly.
+off behaviours of the standard method that lose or double catch; by default
+every operator reproduces the standard method exactly.
 """
 
 from __future__ import annotations
