@@ -123,7 +123,11 @@ def depth_coverage(band_areas: DataFrame) -> DataFrame:
 
 
 def depth_areas(coverage: DataFrame, eligible: DataFrame) -> DataFrame:
-    """Coverage bands of (area, taxon) pairs with an eligible record, numbered 1..N."""
+    """Coverage bands of (area, taxon) pairs with an eligible record, numbered 1..N.
+
+    ``eligible`` is the eligible records or, equivalently and much smaller, the
+    eligible (area, year, taxon) groups.
+    """
     pairs = eligible.select(F.col(AREA).alias(SIMPLE), "taxon_key").distinct()
     kept = coverage.join(pairs, [SIMPLE, "taxon_key"], "left_semi")
     numbered = sequential_ids(kept, [SIMPLE, "taxon_key", BAND], "depth_adjustment_function_area_id")
@@ -134,7 +138,10 @@ def depth_areas(coverage: DataFrame, eligible: DataFrame) -> DataFrame:
 
 def depth_band_match(eligible: DataFrame, areas: DataFrame) -> DataFrame:
     """For each eligible (area, taxon, year), the bands with the smallest coverage at or
-    above the ratchet; equal coverages (a band without water) all match."""
+    above the ratchet; equal coverages (a band without water) all match.
+
+    ``eligible`` is the eligible records or the eligible groups (the same keys).
+    """
     groups = eligible.select(AREA, "taxon_key", "year", "peak_catch_ratio_ratchet_effect").distinct()
     bands = areas.select(F.col(SIMPLE).alias("_area"), F.col("taxon_key").alias("_taxon"),
                          "depth_adjustment_function_area_id", "coverage_ratio")

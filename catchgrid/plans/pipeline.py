@@ -166,13 +166,16 @@ class Pipeline:
     def depth_coverage(self) -> DataFrame:
         return depth.depth_coverage(self.depth_band_areas)
 
+    # Every eligible (area, year, taxon) group holds at least one qualifying record (the
+    # groups are that catch aggregated), so the groups stand in for the distinct keys
+    # of the eligible records: depth areas and band matches never join the records.
     @cached_property
     def depth_areas(self) -> DataFrame:
-        return depth.depth_areas(self.depth_coverage, self.depth_eligible_records)
+        return depth.depth_areas(self.depth_coverage, self.eligible_groups)
 
     @cached_property
     def depth_band_match(self) -> DataFrame:
-        return depth.depth_band_match(self.depth_eligible_records, self.depth_areas)
+        return depth.depth_band_match(self.eligible_groups, self.depth_areas)
 
     @cached_property
     def adjusted_records(self) -> DataFrame:
