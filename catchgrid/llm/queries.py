@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from catchgrid.llm.batches import stored
 from catchgrid.llm.decontaminate import benchmark_passages
+from catchgrid.llm.licenses import scan_licenses
 from catchgrid.llm.line_dedup import drop_shared_lines
 from catchgrid.llm.mixture import copy_counts, word_count
+from catchgrid.llm.neighbours import nearest_neighbours
 from catchgrid.llm.quality import train_line_model, with_quality
+from catchgrid.llm.secret_scan import find_secrets
 from catchgrid.llm.simhash import near_duplicates
 from catchgrid.llm.substring_dedup import remove_repeated_passages
+from catchgrid.llm.url_filter import judge_urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +72,49 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     sizes = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
     return copy_counts(stored(sizes, "document-sizes"), weights=(5, 2, 1), share=1.5, most=2).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds passwords, access keys, long hexadecimal strings and other random strings."""
+    found = find_secrets(table(spark, root, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda x: x["kind"] != "random")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Which licenses each document names or quotes, and where the names stand."""
+    found = scan_licenses(table(spark, root, "documents").select("doc_id", "text"))
+    named = F.filter("licenses", lambda x: x["exact"])
+    labels = [F.array_join(F.array_sort(F.array_distinct(x["label"])), ",") for x in (named, F.col("licenses"))]
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(named["start"]).cast("long").alias("first_word"),
+        F.array_max(named["start"]).cast("long").alias("last_word"), labels[0].alias("base_labels"), labels[1].alias("labels"),
+        F.coalesce(F.array_max("licenses.share"), F.lit(0.0)).alias("score"))
+
+
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to allow or block each page, by rules for hosts and paths and by what they imply for others."""
+    return judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES)

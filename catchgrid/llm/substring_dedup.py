@@ -65,6 +65,12 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.diff(np.searchsorted(np.concatenate(starts), ends), prepend=0)
 
 
+def rolling_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each ``width`` consecutive words."""
+    at = np.arange(max(0, len(words) - width + 1))
+    return _spans(words, at, at + width, _WORD_BASE)
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` consecutive values."""
     reach = 1
@@ -106,13 +112,11 @@ def _window_rows(keys: np.ndarray, texts: list[bytes], window: int, buckets: int
     if len(words) < window:
         return
     part = max(1, window // 4)
-    at = np.arange(len(words) - window + 1)
-    hashes = _spans(words, at, at + window, _WORD_BASE)
-    grams = np.arange(len(words) - part + 1)
-    bucket = _least(_spans(words, grams, grams + part, _WORD_BASE), window - part + 1) % np.uint64(buckets)
+    hashes = rolling_hashes(words, window)
+    bucket = _least(rolling_hashes(words, part), window - part + 1) % np.uint64(buckets)
     doc = np.repeat(np.arange(len(texts)), lengths)
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.flatnonzero(doc[at] == doc[at + window - 1])
+    at = np.flatnonzero(doc[:len(hashes)] == doc[window - 1:])
     hashes, bucket, doc, place = hashes[at], bucket[at].astype(np.int64), doc[at], place[at]
     again, first = _repeated(hashes)
 
