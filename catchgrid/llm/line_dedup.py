@@ -54,8 +54,10 @@ def drop_shared_lines(docs: DataFrame, identity: str = "doc_id", text: str = "te
                            T.StructField("line", T.BinaryType())])
     lines = stored(docs.select(key.alias("key"), F.col(f"`{identity}`").alias("id"), F.col(f"`{text}`").alias("text"))
                    .mapInArrow(lambda batches: _line_rows(batches, least_chars), schema), "document-lines")
-    shared = (lines.groupBy("line").agg(F.count_distinct("key").alias("documents"), F.max("id").alias("keeper"))
-              .where(F.col("documents") >= least_documents))
+    # Counted by line and document first, so that a very common line does not gather in one task.
+    holders = lines.groupBy("line", "key").agg(F.max("id").alias("id"))
+    shared = stored(holders.groupBy("line").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
+                    .where(F.col("documents") >= least_documents), "shared-lines")
     gone = (lines.join(shared, "line").where(~F.col("id").eqNullSafe(F.col("keeper")))
             .groupBy("key").agg(F.collect_set("line").alias("gone")))
     flat = (docs.select(F.struct("*").alias("doc"), key.alias("key")).join(gone, "key", "left")
