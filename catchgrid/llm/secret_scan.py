@@ -16,8 +16,7 @@ HEX = "[0-9a-f]{32,}"
 CANDIDATE = "(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 8      # characters of an assigned value
 
-SAMPLE = 20_000      # strings of either kind from which the models learn, at most
-SAMPLE_DOCS = 500    # documents whose ordinary words they learn from, at most
+SAMPLE_DOCS = 500    # documents, about, whose ordinary words the models learn from
 LEAST_RATIO = 12.0   # log-likelihood ratio from which a string counts as random
 
 
@@ -75,11 +74,11 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
                        lambda total, at: total + F.element_at(table, code(at - 1) * 128 + code(at) + 1))
 
 
-def ordinary_words(docs: DataFrame, text: str) -> DataFrame:
-    """Words of letters and underscores, eight or more, from the documents whose texts hash lowest."""
-    few = docs.select(F.col(f"`{text}`").alias("text")).where("text <> ''").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
-    return (few.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("value"))
-            .distinct().orderBy(F.xxhash64("value")).limit(SAMPLE))
+def ordinary_words(docs: DataFrame, text: str, documents: int) -> DataFrame:
+    """Different words of letters and underscores, eight or more, from about ``SAMPLE_DOCS`` of the documents."""
+    content = F.col(f"`{text}`")
+    few = docs.where(F.pmod(F.xxhash64(content), F.lit(math.ceil((documents + 1) / SAMPLE_DOCS))) == 0)
+    return few.select(F.explode(F.regexp_extract_all(content, F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("value")).distinct()
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -91,8 +90,9 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     strings of 20 or more characters with a digit are of the kind random if the first model makes them far
     likelier than the second, unless they overlap a secret of a known form.
 
-    Places count characters from 0, the end excluded. Null and empty texts have no secrets. The samples are
-    bounded by ``SAMPLE`` and ``SAMPLE_DOCS``; the search covers all texts.
+    Places count characters from 0, the end excluded. Null and empty texts have no secrets. The first model
+    learns from all known secrets, the second from the words of about ``SAMPLE_DOCS`` documents, chosen by the
+    hash of their text; the search covers all texts.
     """
     others = [c for c in docs.columns if c != text and c.lower() != "secrets"]
     content = F.col("text")
@@ -102,8 +102,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
         "row", F.concat(match_spans(content, ASSIGN, 0, "assign", 2, LEAST_VALUE), match_spans(content, ACCESS, 1, "access"),
                         match_spans(content, HEX, 2, "hex")).alias("known"),
         match_spans(content, CANDIDATE, 3, "random").alias("other")), "secret-candidates")
-    known = (found.select(F.explode("known.value").alias("value")).distinct().orderBy(F.xxhash64("value")).limit(SAMPLE))
-    random, ordinary = character_model(known), character_model(ordinary_words(docs, text))
+    known = found.select(F.explode("known.value").alias("value")).distinct()
+    random, ordinary = character_model(known), character_model(ordinary_words(docs, text, found.count()))
     ratios = [a - b for a, b in zip(random, ordinary)]
     added = F.filter("other", lambda x: ~F.exists("known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
                      & (likelihood_ratio(x["value"], ratios) >= LEAST_RATIO))
