@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 160
+PROJECTIONS = 96
 COLLISIONS = 0.6     # share of the projections on which a vector must fall into the query's window
 FIRST_WIDTH = 0.25   # half the first window, in units of the query's length
 GROWTH = 1.3         # of the window from one round to the next
@@ -34,27 +34,34 @@ class ProjectionIndex:
         self.directions = rng.normal(size=(vectors.shape[1] + 1, PROJECTIONS))
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(0, self.length ** 2 - lengths))]) / self.length
         values = (lifted @ self.directions).T
-        self.order = np.argsort(values, axis=1).astype(np.int32)
+        self.order = np.argsort(values, axis=1)
         self.values = np.take_along_axis(values, self.order, axis=1)
 
-    def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Vectors that collide with the query often enough, from windows that widen until there are plenty."""
-        at = query / np.linalg.norm(query) @ self.directions[:-1]
-        count, half = np.zeros(len(self.vectors), np.int32), FIRST_WIDTH
+    def windows(self, queries: np.ndarray) -> np.ndarray:
+        """Where each query's windows begin and end in the sorted arrays: (round, query, side, projection)."""
+        at = queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self.directions[:-1]
+        reach = max(np.abs(self.values[:, [0, -1]]).max(), np.abs(at).max()) * 2
+        rounds = 2 + int(np.log(max(reach / FIRST_WIDTH, 1)) / np.log(GROWTH))
+        half = FIRST_WIDTH * GROWTH ** np.arange(rounds)[:, None]
+        out = np.empty((rounds, len(queries), 2, PROJECTIONS), np.int32)
+        for i, values in enumerate(self.values):
+            out[:, :, 0, i] = np.searchsorted(values, at[:, i] - half)
+            out[:, :, 1, i] = np.searchsorted(values, at[:, i] + half, side="right")
+        return out
+
+    def candidates(self, windows: np.ndarray, wanted: int) -> np.ndarray:
+        """Vectors that collide with a query often enough, from windows that widen until there are plenty."""
+        count = np.zeros(len(self.vectors), np.int64)
         enough = min(len(self.vectors), wanted + VERIFIED * len(self.vectors))
-        left = right = None
-        while True:
-            low = [np.searchsorted(v, x - half) for v, x in zip(self.values, at)]
-            high = [np.searchsorted(v, x + half, side="right") for v, x in zip(self.values, at)]
-            if left is None:
-                new = [o[a:b] for o, a, b in zip(self.order, low, high)]
-            else:
-                new = [o[a:b] for o, a, b in zip(self.order, low, left)] + [o[a:b] for o, a, b in zip(self.order, right, high)]
-            count += np.bincount(np.concatenate(new), minlength=len(count)).astype(np.int32)
+        left = right = windows[0, 0].tolist()
+        for low, high in windows.tolist():
+            new = [o[a:b] for o, a, b in zip(self.order, low, left)] + [o[a:b] for o, a, b in zip(self.order, right, high)]
+            count += np.bincount(np.concatenate(new), minlength=len(count))
             found = np.flatnonzero(count >= COLLISIONS * PROJECTIONS)
             if len(found) >= enough:
-                return found
-            left, right, half = low, high, half * GROWTH
+                break
+            left, right = low, high
+        return found
 
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -62,12 +69,15 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     if vectors.num_rows and queries.num_rows:
         ids, index = vectors["id"].to_numpy(), ProjectionIndex(_matrix(vectors["vector"]))
         found = []
-        for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["vector"])):
-            near = index.candidates(query, k + 1)
-            near = near[ids[near] != query_id]
-            scores = index.vectors[near] @ query
-            best = np.lexsort((ids[near], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+        query_ids, queries = queries["id"].to_numpy(), _matrix(queries["vector"])
+        for start in range(0, len(queries), 256):
+            part = queries[start:start + 256]
+            for query_id, query, windows in zip(query_ids[start:], part, index.windows(part).swapaxes(0, 1)):
+                near = index.candidates(windows, k + 1)
+                near = near[ids[near] != query_id]
+                scores = index.vectors[near] @ query
+                best = np.lexsort((ids[near], -scores))[:k]
+                found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
         out = [np.concatenate(x) for x in zip(*found)]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), out)))
 
