@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catchgrid.llm.batches import attach, raw_texts, row_key
+from catchgrid.llm.batches import attach, raw_texts, row_key, stored
 from catchgrid.llm.decontaminate import plain_words
 from catchgrid.llm.substring_dedup import rolling_hashes, word_hashes
 
@@ -62,9 +62,9 @@ def license_places(docs: DataFrame, identity: str = "doc_id", text: str = "text"
     keyed = docs.select(row_key(identity, text).alias("key"), F.col(f"`{text}`").alias("text"))
     grams = attach(keyed, [F.col("text")], T.StructType([T.StructField("grams", T.ArrayType(T.LongType()))]), hashed,
                    drop=("text",)).select("key", F.posexplode("grams").alias("at", "gram"))
-    votes = (grams.join(F.broadcast(known), "gram")
-             .groupBy("key", "template", "grams", "label", "exact", (F.col("at") - F.col("place")).alias("diagonal"))
-             .agg(F.collect_set("place").alias("places")))
+    votes = stored(grams.join(F.broadcast(known), "gram")
+                   .groupBy("key", "template", "grams", "label", "exact", (F.col("at") - F.col("place")).alias("diagonal"))
+                   .agg(F.collect_set("place").alias("places")), "license-votes")
     spans = [F.col("diagonal").alias("start"), (F.col("diagonal") + F.col("grams") + GRAM - 1).alias("stop")]
     whole = votes.where("exact and size(places) = grams").select("key", "label", "exact", *spans, F.lit(1.0).alias("share"))
     line = Window.partitionBy("key", "template").orderBy("diagonal")
