@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 COPY_BASE = 1 << 62
 FEED_SPAN = 1 << 61
 COPY_CHUNK = 1 << 16
-# A set of repeated ids up to this many rows is broadcast; its size is counted first.
-BROADCAST_ID_LIMIT = 2_000_000
 
 
 def _order(cols: Sequence[str | Column]) -> list[Column]:
@@ -84,18 +82,15 @@ def dense_ids(df: DataFrame, key_cols: Sequence[str], name: str) -> DataFrame:
 
 
 def _explode_copies(variants: DataFrame, count_col: str, index_col: str) -> DataFrame:
-    """One row per copy, ``index_col`` = 0..count-1; big groups are split into chunks first."""
-    small = variants.filter(F.col(count_col) <= COPY_CHUNK).withColumn(
-        index_col, F.explode(F.sequence(F.lit(0).cast("long"), F.col(count_col) - 1)))
-    big = variants.filter(F.col(count_col) > COPY_CHUNK).withColumn(
+    """One row per copy, ``index_col`` = 0..count-1; every group is expanded chunk by chunk."""
+    chunks = variants.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
                                        F.floor((F.col(count_col) - 1) / COPY_CHUNK).cast("long"))))
-    big = big.repartition("_chunk").withColumn(
+    return chunks.repartition(*variants.columns, "_chunk").withColumn(
         index_col,
         F.explode(F.sequence(F.col("_chunk") * COPY_CHUNK,
                              F.least(F.col(count_col), (F.col("_chunk") + 1) * COPY_CHUNK) - 1)),
     ).drop("_chunk")
-    return small.unionByName(big)
 
 
 def repeated_ids(source_ids: DataFrame) -> DataFrame:
@@ -115,17 +110,15 @@ def record_ids(rows: DataFrame, source_id: str, feed: int, cols: Sequence[str],
     if repeated is None:
         repeated = repeated_ids(rows.select(source_id))
     repeated = repeated.toDF(source_id).checkpoint(eager=True)
-    size = repeated.count()
-    repeated_side = F.broadcast(repeated) if size <= BROADCAST_ID_LIMIT else repeated
 
     guard = F.when(
         (F.col(source_id) < 0) | (F.col(source_id) >= FEED_SPAN // 2),
         F.raise_error(F.lit("source id outside the record id range")),
     )
-    single = rows.join(repeated_side, source_id, "left_anti").withColumn(
+    single = rows.join(repeated, source_id, "left_anti").withColumn(
         name, guard.otherwise(F.col(source_id) * 2 + F.lit(feed)).cast("long"))
 
-    copies = rows.join(repeated_side, source_id, "left_semi")
+    copies = rows.join(repeated, source_id, "left_semi")
     variants = copies.groupBy(source_id, *cols).agg(F.count(F.lit(1)).alias("_n"))
     numbered = sequential_ids(variants, [source_id, *cols], "_first", weight="_n", start=0)
     expanded = _explode_copies(numbered, "_n", "_k")

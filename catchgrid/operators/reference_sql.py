@@ -3,7 +3,8 @@
 Each ``<name>.sql`` file beside this module states one table in plain SQL over the
 snapshot tables (registered as views under their own names). A first line
 ``-- uses: a, b`` names the derived tables it reads; ``reference_sql`` inlines them
-as common table expressions in dependency order.
+as common table expressions in dependency order. ``catch_records`` has no SQL of its own:
+register the stored table under that name.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ def reference_sql(name: str) -> str:
             return
         if n in stack:
             raise ValueError(f"circular reference through {n}")
+        if n == "catch_records":
+            return
         uses, _ = _read(n)
         for u in uses:
             visit(u, stack + (n,))

@@ -150,7 +150,7 @@ class Pipeline:
     @cached_property
     def eligible_groups(self) -> DataFrame:
         ratchets = self.catch_ratchet_per_area if self.repairs.ratchet_per_area else self.catch_ratchet
-        return depth.eligible_groups(ratchets)
+        return self._shared(depth.eligible_groups(ratchets))
 
     @cached_property
     def depth_eligible_records(self) -> DataFrame:
@@ -166,6 +166,8 @@ class Pipeline:
     def depth_coverage(self) -> DataFrame:
         return depth.depth_coverage(self.depth_band_areas)
 
+    # Groups and matches hang on sums of doubles at a limit, which a second run may add up in
+    # another order. They are stored, so that every later stage sees the same ones.
     # Every eligible (area, year, taxon) group holds at least one qualifying record (the
     # groups are that catch aggregated), so the groups stand in for the distinct keys
     # of the eligible records: depth areas and band matches never join the records.
@@ -175,7 +177,7 @@ class Pipeline:
 
     @cached_property
     def depth_band_match(self) -> DataFrame:
-        return depth.depth_band_match(self.eligible_groups, self.depth_areas)
+        return self._shared(depth.depth_band_match(self.eligible_groups, self.depth_areas))
 
     @cached_property
     def adjusted_records(self) -> DataFrame:

@@ -15,6 +15,7 @@ from catchgrid.plans import jobs
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
 from catchgrid.session import run_folder
+from catchgrid.sinks.tables import read_committed, write_once
 from catchgrid.sources.snapshot import Snapshot, input_health_check as health_check, scan_snapshot
 
 
@@ -322,16 +323,26 @@ def eez_catch_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----- data quality ---------------------------------------------------------------------
-def catch_record_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Main-feed rows that fail a validation rule, with the first failing rule."""
+def catch_record_validation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Main-feed rows that fail a validation rule, with the first failing rule.
+
+    Stores failing rows with their reason as the table quarantine and the others, unchanged, as clean.
+    """
     s = Snapshot.read(spark, root)
-    return quality.catch_record_validation(s.reconstructed_catch, s.code_list, s.taxon)
+    out = output_root or run_folder(spark, "catch-validation")
+    clean, quarantine = quality.split_catch_feed(s.reconstructed_catch, s.code_list, s.taxon)
+    write_once(lambda: clean, f"{out}/clean", spark)
+    write_once(lambda: quarantine, f"{out}/quarantine", spark)
+    return read_committed(spark, f"{out}/quarantine").select("id", "year", "reason")
 
 
-def gridded_catch_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Gridded-feed rows that cannot be allocated, with the first failing rule."""
+def gridded_catch_validation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Gridded-feed rows that cannot be allocated, with the first failing rule; stored as the table quarantine."""
     s = Snapshot.read(spark, root)
-    return quality.gridded_catch_validation(s.gridded_catch, s.code_list)
+    out = output_root or run_folder(spark, "gridded-validation")
+    failed = quality.gridded_validation(s.gridded_catch, s.code_list).where("reason is not null")
+    write_once(lambda: failed.select(*s.gridded_catch.columns, "reason"), f"{out}/quarantine", spark)
+    return read_committed(spark, f"{out}/quarantine").select("row_id", "year", "reason")
 
 
 def catch_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -400,8 +411,8 @@ def catch_feed_stream_ingest(spark: SparkSession, root: str, output_root: str |
     from catchgrid.streaming import ingest
 
     out = output_root or run_folder(spark, "catch-stream")
-    return ingest.catch_feed_stream_ingest(spark, root, root, f"{out}/records", f"{out}/_checkpoint",
-                                           pattern="reconstructed_catch*.parquet")
+    return ingest.catch_feed_stream_ingest(spark, f"{root}/reconstructed_catch.parquet*", root, f"{out}/records",
+                                           f"{out}/_checkpoint")
 
 
 def gridded_feed_stream_ingest(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
@@ -409,8 +420,8 @@ def gridded_feed_stream_ingest(spark: SparkSession, root: str, output_root: str
     from catchgrid.streaming import ingest
 
     out = output_root or run_folder(spark, "gridded-stream")
-    return ingest.gridded_feed_stream_ingest(spark, root, root, f"{out}/records", f"{out}/_checkpoint",
-                                             pattern="gridded_catch*.parquet")
+    return ingest.gridded_feed_stream_ingest(spark, f"{root}/gridded_catch.parquet*", root, f"{out}/records",
+                                             f"{out}/_checkpoint")
 
 
 def allocation_stream_refresh(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
@@ -418,6 +429,5 @@ def allocation_stream_refresh(spark: SparkSession, root: str, output_root: str |
     from catchgrid.streaming import ingest
 
     out = output_root or run_folder(spark, "allocation-stream")
-    return ingest.allocation_stream_refresh(spark, root, root, root, out,
-                                            main_pattern="reconstructed_catch*.parquet",
-                                            gridded_pattern="gridded_catch*.parquet")
+    return ingest.allocation_stream_refresh(spark, f"{root}/reconstructed_catch.parquet*",
+                                            f"{root}/gridded_catch.parquet*", root, out)

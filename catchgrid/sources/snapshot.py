@@ -49,11 +49,23 @@ class Snapshot:
             self.public(name).createOrReplaceTempView(name)
 
 
+def check_columns(spark: SparkSession, root: str, name: str) -> None:
+    """Fail if a stored table lacks a declared column or holds it with another type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema}
+    wrong = [f"{f.name} is {stored[f.name].simpleString() if f.name in stored else 'missing'}, "
+             f"not {f.dataType.simpleString()}"
+             for f in INPUT_SCHEMAS[name] if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{name}: {'; '.join(wrong)}")
+
+
 def scan_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Read and register every input table; one row per table with its row count.
+    """Check, read and register every input table; one row per table with its row count.
 
     The counts are distributed aggregates, stacked into one small result.
     """
+    for name in INPUT_TABLES:
+        check_columns(spark, root, name)
     snapshot = Snapshot.read(spark, root)
     snapshot.register()
     parts = [
@@ -82,6 +94,5 @@ def input_health_check(spark: SparkSession, root: str) -> DataFrame:
             probe = read_table(spark, root, name).limit(1).collect()
             rows.append((name, "OK" if probe else "EMPTY", None))
         except Exception as exc:  # a missing or unreadable table becomes a status row
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((name, "FAILED", message[:2000] or type(exc).__name__))
+            rows.append((name, "FAILED", str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(rows, "table_name STRING, status STRING, message STRING")

@@ -8,6 +8,8 @@ loses nor repeats rows, whatever the order or grouping of the arriving files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +25,16 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def feed_stream(spark: SparkSession, folder: str, table: str, pattern: str | None = None,
-                max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving in ``folder`` (optionally only names matching ``pattern``)."""
+def feed_stream(spark: SparkSession, source: str, table: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files arriving under ``source``, a folder or a pattern of paths.
+
+    A single file is only found by a pattern, such as ``<root>/<table>.parquet*``, which fits a
+    folder of part files as well.
+    """
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 def _run(stream: DataFrame, output: str, checkpoint: str, partition_by: tuple[str, ...] = ()) -> None:
@@ -48,7 +51,7 @@ def read_records(spark: SparkSession, output: str) -> DataFrame:
 
 
 def catch_feed_stream_ingest(spark: SparkSession, source: str, lookup_root: str, output: str,
-                             checkpoint: str, pattern: str | None = None) -> DataFrame:
+                             checkpoint: str) -> DataFrame:
     """Normalise main-feed files as they arrive into a table partitioned by area type.
 
     Processes everything that has arrived, then stops; call again as more files arrive.
@@ -56,25 +59,24 @@ def catch_feed_stream_ingest(spark: SparkSession, source: str, lookup_root: str,
     """
     code_list = read_table(spark, lookup_root, "code_list")
     zone_combo = read_table(spark, lookup_root, "zone_combo")
-    stream = feed_stream(spark, source, "reconstructed_catch", pattern)
+    stream = feed_stream(spark, source, "reconstructed_catch")
     rows = records.public_records(records.normalise_main_feed(stream, code_list, zone_combo))
     _run(rows, output, checkpoint, ("area_type",))
     return read_records(spark, output)
 
 
 def gridded_feed_stream_ingest(spark: SparkSession, source: str, lookup_root: str, output: str,
-                               checkpoint: str, pattern: str | None = None) -> DataFrame:
+                               checkpoint: str) -> DataFrame:
     """Normalise gridded-feed files as they arrive; returns the stored rows."""
     code_list = read_table(spark, lookup_root, "code_list")
-    stream = feed_stream(spark, source, "gridded_catch", pattern)
+    stream = feed_stream(spark, source, "gridded_catch")
     rows = records.public_records(records.normalise_gridded_feed(stream, code_list))
     _run(rows, output, checkpoint)
     return read_records(spark, output)
 
 
 def allocation_stream_refresh(spark: SparkSession, main_source: str, gridded_source: str,
-                              lookup_root: str, output_root: str, main_pattern: str | None = None,
-                              gridded_pattern: str | None = None) -> DataFrame:
+                              lookup_root: str, output_root: str) -> DataFrame:
     """Keep the weighted allocation current as catch files arrive.
 
     New files of both feeds are first appended, exactly once, to raw copies under
@@ -85,9 +87,9 @@ def allocation_stream_refresh(spark: SparkSession, main_source: str, gridded_sou
     """
     raw_main = _join(output_root, "raw", "reconstructed_catch")
     raw_grid = _join(output_root, "raw", "gridded_catch")
-    _run(feed_stream(spark, main_source, "reconstructed_catch", main_pattern), raw_main,
+    _run(feed_stream(spark, main_source, "reconstructed_catch"), raw_main,
          _join(output_root, "_checkpoints", "reconstructed_catch"))
-    _run(feed_stream(spark, gridded_source, "gridded_catch", gridded_pattern), raw_grid,
+    _run(feed_stream(spark, gridded_source, "gridded_catch"), raw_grid,
          _join(output_root, "_checkpoints", "gridded_catch"))
 
     snapshot = Snapshot.read(spark, lookup_root)
@@ -100,7 +102,7 @@ def allocation_stream_refresh(spark: SparkSession, main_source: str, gridded_sou
     if path_exists(spark, versions):
         latest = spark.read.parquet(versions).agg(F.max("version")).collect()[0][0]
         number = (latest or 0) + 1
-    folder = _join(output_root, "result", f"version-{number:09d}")
+    folder = _join(output_root, "result", f"version-{number:09d}-{uuid.uuid4().hex}")
     write_committed(result, folder)
     spark.createDataFrame([(number, folder)], "version LONG, folder STRING").coalesce(1).write.mode(
         "append").parquet(versions)

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from catchgrid.functions.columns import classify_area_type, list_holds_group
-from catchgrid.operators import allocate, cells, depth
+from catchgrid.operators import allocate, cells, depth, records
+from catchgrid.schemas import INPUT_SCHEMAS
 
 
 def test_area_type_first_match_wins(spark):
@@ -19,6 +20,35 @@ def test_area_type_first_match_wins(spark):
     assert got == ["Hybrid", "ICES", "High Seas", "IFA", "EEZ", None, "NAFO", "CCAMLR", "ICES"]
 
 
+def test_main_feed_rows(spark):
+    """Years, codes, stand-in taxa and area ids of a few worked records; a repeated row stays."""
+    codes = spark.createDataFrame(
+        [("year", 2000, None, True, None), ("year", 2021, None, False, None), ("sector_type", 1, "Industrial", None, None),
+         ("sector_type", 2, "Artisanal", None, None), ("input_type", 2, "Reconstructed", None, None),
+         ("taxon_substitute", 70, None, None, 71), ("taxon_substitute", 71, None, None, 72),
+         ("ices_area", 4, "IVa", None, None), ("nafo_division", 6, "3K", None, None)], INPUT_SCHEMAS["code_list"])
+    combos = spark.createDataFrame(
+        [(11, "ices", 5, None, "IVa", None, False, None), (12, "ices", 5, None, "IVa", None, True, None),
+         (13, "nafo", 5, None, "3K", None, False, None), (14, "ccamlr", 0, None, "48.1", None, False, None)],
+        INPUT_SCHEMAS["zone_combo"])
+    base = {"year": 2000, "sector_type_id": 1, "input_type_id": 2, "taxon_key": 9, "eez_id": 5, "fao_area_id": 27,
+            "amount": 1.0}
+    changes = [
+        ({"ices_area_id": 4}, (9, "IVa", "ICES", 11)), ({"ices_area_id": 4, "sector_type_id": 2}, (9, "IVa", "ICES", 12)),
+        ({"ices_area_id": 99}, (9, None, "ICES", None)), ({"fao_area_id": 21, "nafo_division_id": 6}, (9, None, "NAFO", 13)),
+        ({"fao_area_id": 48, "ccamlr_area": "48.1", "eez_id": 0}, (9, None, "CCAMLR", 14)),
+        ({"fao_area_id": 34, "eez_id": 0}, (9, None, "High Seas", 34)), ({"fao_area_id": 34}, (9, None, "EEZ", 5)),
+        ({"fao_area_id": 34, "sector_type_id": 2}, (9, None, "IFA", 5)), ({"eez_id": 999}, (9, None, "Hybrid", None)),
+        ({"fao_area_id": 34, "taxon_key": 70}, (71, None, "EEZ", 5)), ({"fao_area_id": 34, "taxon_key": 70}, (71, None, "EEZ", 5)),
+        ({"year": 2021}, None), ({"year": None}, None), ({"sector_type_id": 9}, None), ({"input_type_id": 9}, None)]
+    schema = INPUT_SCHEMAS["reconstructed_catch"]
+    rows = [tuple({**base, "id": i, "raw_catch_id": i, **change}.get(f.name) for f in schema)
+            for i, (change, _) in enumerate(changes)]
+    found = records.normalise_main_feed(spark.createDataFrame(rows, schema), codes, combos).collect()
+    assert {r.raw_catch_id: (r.taxon_key, r.ices_area, r.area_type, r.area_id) for r in found} == {
+        i: want for i, (_, want) in enumerate(changes) if want}
+
+
 def test_group_list_tokens_are_not_trimmed(spark):
     df = spark.createDataFrame([(None, 2), ("1;2", 2), ("12", 2), ("1; 2", 2), ("1;2", None), (None, None)],
                                "groups STRING, g INT")

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from catchgrid.plans import jobs
+from catchgrid.plans import jobs, queries
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.schemas import INPUT_TABLES
 from catchgrid.sinks.tables import commit_record, read_committed, write_once
-from catchgrid.sources.snapshot import input_health_check
+from catchgrid.sources.snapshot import input_health_check, scan_snapshot
 from catchgrid.streaming import ingest
 
 
@@ -57,6 +57,48 @@ def test_an_unfinished_attempt_is_never_read(spark, folder):
     assert written and read_committed(spark, f"{folder}/t").count() == 3
 
 
+def test_a_stop_while_committing_does_not_block_the_next_run(spark, folder):
+    Path(folder, "t", "_commits", "attempt-stopped", "_temporary", "0").mkdir(parents=True)
+    assert commit_record(spark, f"{folder}/t") is None
+    record, written = write_once(lambda: spark.range(4), f"{folder}/t", spark)
+    assert written and read_committed(spark, f"{folder}/t").count() == 4
+    assert write_once(lambda: spark.range(9), f"{folder}/t", spark) == (record, False)
+
+
+def test_scan_refuses_wrong_and_missing_columns(spark, small_root, folder):
+    shutil.copytree(small_root, f"{folder}/snapshot")
+    assert scan_snapshot(spark, f"{folder}/snapshot").count() == len(INPUT_TABLES)
+    path = f"{folder}/snapshot/taxon.parquet"
+    taxon = pq.read_table(path)
+    Path(path).chmod(0o644)
+    pq.write_table(taxon.set_column(taxon.column_names.index("tl"), "tl", taxon["common_name"]), path)
+    with pytest.raises(ValueError, match="tl is string, not double"):
+        scan_snapshot(spark, f"{folder}/snapshot")
+    pq.write_table(taxon.drop_columns(["tl"]), path)
+    with pytest.raises(ValueError, match="tl is missing"):
+        scan_snapshot(spark, f"{folder}/snapshot")
+
+
+def test_clean_and_quarantined_rows_make_up_the_feed(spark, small_root, folder):
+    failed = queries.catch_record_validation(spark, small_root, folder)
+    feed = spark.read.parquet(f"{small_root}/reconstructed_catch.parquet")
+    clean, quarantine = read_committed(spark, f"{folder}/clean"), read_committed(spark, f"{folder}/quarantine")
+    assert failed.count() == quarantine.count() > 0
+    both = clean.union(quarantine.drop("reason"))
+    assert both.count() == feed.count() and both.exceptAll(feed.select(*both.columns)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [None, 3])
+def test_streams_find_single_files_and_folders(spark, small_root, folder, parts):
+    """A table may be one file or, as Spark writes it, a folder of part files."""
+    source = f"{small_root}/gridded_catch.parquet"
+    if parts:
+        spark.read.parquet(source).repartition(parts).write.parquet(f"{folder}/gridded_catch.parquet")
+        source = f"{folder}/gridded_catch.parquet"
+    streamed = ingest.gridded_feed_stream_ingest(spark, f"{source}*", small_root, f"{folder}/out", f"{folder}/checkpoint")
+    assert streamed.count() == Pipeline.open(spark, small_root).gridded_catch_records.count() > 0
+
+
 def test_health_check_reports_missing_tables(spark, small_root, folder):
     for name in INPUT_TABLES[:3]:
         shutil.copy(f"{small_root}/{name}.parquet", f"{folder}/{name}.parquet")
