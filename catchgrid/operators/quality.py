@@ -95,10 +95,11 @@ def gridded_catch_validation(gridded: DataFrame, code_list: DataFrame) -> DataFr
 def catch_duplicate_report(catch: DataFrame) -> DataFrame:
     """Ids on more than one row and whether all their rows are equal.
 
-    Rows are first counted per (id, full row), which collapses copies on the map side,
-    so a copy group holding a large share of the feed stays cheap.
+    Ids are counted alone first; whole rows are compared only for the repeated ones. They are
+    counted per (id, full row), which collapses copies on the map side.
     """
-    variants = catch.groupBy(*catch.columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = catch.groupBy("id").count().where("count > 1").select(F.col("id").alias("_repeated"))
+    variants = catch.join(repeated, F.col("id").eqNullSafe(F.col("_repeated")), "left_semi").groupBy(*catch.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_id = variants.groupBy("id").agg(F.sum("_n").alias("n_copies"), F.count(F.lit(1)).alias("_variants"))
     return per_id.filter(F.col("n_copies") > 1).select(
         F.col("id").cast("long"), F.col("n_copies").cast("long"), (F.col("_variants") == 1).alias("identical"))

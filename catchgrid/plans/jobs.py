@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catchgrid.operators.allocate import allocation_result
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
 from catchgrid.sinks.tables import (
@@ -20,28 +21,24 @@ from catchgrid.sinks.tables import (
 )
 from catchgrid.sources.snapshot import input_health_check
 
-# Derived tables in build order: (name, pipeline stages it replaces, partition columns,
-# bucket columns). Tables are bucketed on the keys their readers join or group on, into
-# as many buckets as the session's shuffle partitions, so a later read of the stored
-# table (a resumed run, the allocate job) joins it without shuffling it again.
+# Derived tables in build order: (name, pipeline stages it replaces, partition columns).
 DERIVED_TABLES = (
-    ("catch_records", ("catch_records", "shared_catch_records"), ("area_type",), ()),
-    ("simple_areas", ("simple_areas",), (), ()),
-    ("simple_area_cells", ("simple_area_cells",), (), ("allocation_simple_area_id",)),
-    ("hybrid_areas", ("hybrid_areas",), (), ()),
-    ("hybrid_area_members", ("hybrid_area_members",), (), ("contains_simple_area_id",)),
+    ("catch_records", ("catch_records", "shared_catch_records"), ("area_type",)),
+    ("simple_areas", ("simple_areas",), ()),
+    ("simple_area_cells", ("simple_area_cells",), ()),
+    ("hybrid_areas", ("hybrid_areas",), ()),
+    ("hybrid_area_members", ("hybrid_area_members",), ()),
     ("resolved_records", ("resolved_records", "shared_resolved_records"),
-     ("allocation_area_type_id", "data_layer_id"), ()),
-    ("depth_eligible_records", ("depth_eligible_records",), (), ("generic_allocation_area_id", "taxon_key")),
-    ("depth_band_areas", ("depth_band_areas",), ("local_depth_adjustment_row_id",), ()),
-    ("depth_coverage", ("depth_coverage",), (), ("allocation_simple_area_id", "taxon_key")),
-    ("depth_areas", ("depth_areas",), (), ("allocation_simple_area_id", "taxon_key")),
-    ("adjusted_records", ("adjusted_records",), ("allocation_area_type_id", "data_layer_id"),
-     ("unique_area_id", "taxon_key")),
-    ("depth_area_cells", ("depth_area_cells",), (), ()),
-    ("generic_area_cells", ("generic_area_cells",), ("allocation_area_type_id", "data_layer_id"), ()),
-    ("unique_areas", ("unique_areas",), (), ()),
-    ("unique_area_cells", ("unique_area_cells",), (), ("unique_area_id",)),
+     ("allocation_area_type_id", "data_layer_id")),
+    ("depth_eligible_records", ("depth_eligible_records",), ()),
+    ("depth_band_areas", ("depth_band_areas",), ("local_depth_adjustment_row_id",)),
+    ("depth_coverage", ("depth_coverage",), ()),
+    ("depth_areas", ("depth_areas",), ()),
+    ("adjusted_records", ("adjusted_records",), ("allocation_area_type_id", "data_layer_id")),
+    ("depth_area_cells", ("depth_area_cells",), ()),
+    ("generic_area_cells", ("generic_area_cells",), ("allocation_area_type_id", "data_layer_id")),
+    ("unique_areas", ("unique_areas",), ()),
+    ("unique_area_cells", ("unique_area_cells",), ()),
 )
 
 SUPPORT_TABLES = ("area_cell_assignment", "simple_areas", "ocean_cell", "adjusted_records")
@@ -69,11 +66,9 @@ def setup_derived_tables(spark: SparkSession, snapshot_root: str, output_root: s
 
     pipeline = Pipeline.open(spark, snapshot_root, repairs)
     report = []
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, stages, partition_by, bucket_by in DERIVED_TABLES:
+    for name, stages, partition_by in DERIVED_TABLES:
         root = _join(output_root, name)
-        record, built = write_once(lambda: getattr(pipeline, stages[0]), root, spark,
-                                   partition_by=partition_by, bucket_by=bucket_by, buckets=buckets)
+        record, built = write_once(lambda: getattr(pipeline, stages[0]), root, spark, partition_by=partition_by)
         stored = read_committed(spark, root)
         for stage in stages:
             pipeline.__dict__[stage] = stored
@@ -81,8 +76,14 @@ def setup_derived_tables(spark: SparkSession, snapshot_root: str, output_root: s
     return spark.createDataFrame(report, "table_name STRING, row_count LONG, built BOOLEAN")
 
 
-def read_derived(spark: SparkSession, output_root: str, name: str) -> DataFrame:
-    return read_committed(spark, _join(output_root, name))
+def open_derived(spark: SparkSession, snapshot_root: str, derived_root: str, repairs: Repairs = Repairs()) -> Pipeline:
+    """A pipeline whose derived tables are those that a finished setup stored under ``derived_root``."""
+    pipeline = Pipeline.open(spark, snapshot_root, repairs)
+    for name, stages, _ in DERIVED_TABLES:
+        stored = read_committed(spark, _join(derived_root, name))
+        for stage in stages:
+            pipeline.__dict__[stage] = stored
+    return pipeline
 
 
 def export_support_tables(pipeline: Pipeline, output_root: str) -> DataFrame:
@@ -163,14 +164,22 @@ def stored_allocations(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def allocate_all_entities(spark: SparkSession, snapshot_root: str, output_root: str,
-                          repairs: Repairs = Repairs()) -> DataFrame:
-    """The allocate job: support tables first, then every roster fleet's allocation.
+                          repairs: Repairs = Repairs(), derived_root: str | None = None) -> DataFrame:
+    """The allocate job: support tables first, then the allocation of every roster fleet without one.
 
-    Returns the stored allocation rows over all fleets, read back from the folders.
+    Reads the derived tables that setup stored under ``derived_root`` (by default beside the
+    allocations); those that are missing are built first. Fleets whose folders are complete are
+    not computed again. Returns the stored allocation rows over all fleets, read back from the folders.
     """
-    pipeline = Pipeline.open(spark, snapshot_root, repairs)
+    derived_root = derived_root or _join(output_root, "derived")
+    setup_derived_tables(spark, snapshot_root, derived_root, repairs)
+    pipeline = open_derived(spark, snapshot_root, derived_root, repairs)
     export_support_tables(pipeline, output_root)
-    export_entity_allocations(pipeline.catch_allocation, output_root)
+    finished, fleets = _finished_fleets(spark, _join(output_root, "allocations")), pipeline.roster_fleets
+    if finished is not None:
+        fleets = fleets.join(finished, fleets[fleets.columns[0]] == finished["original_fishing_entity_id"], "left_anti")
+    if fleets.limit(1).count():
+        export_entity_allocations(allocation_result(pipeline.allocation(fleets=fleets)), output_root)
     return stored_allocations(spark, output_root)
 
 
@@ -199,6 +208,6 @@ def committed(spark: SparkSession, output_root: str, name: str) -> dict | None:
 
 __all__ = [
     "DERIVED_TABLES", "SUPPORT_TABLES", "allocate_all_entities", "export_entity_allocations",
-    "export_support_tables", "load_results_to_database", "read_derived", "setup_derived_tables",
+    "export_support_tables", "load_results_to_database", "open_derived", "setup_derived_tables",
     "stored_allocations", "write_committed",
 ]

@@ -16,6 +16,7 @@ from catchgrid.schemas import INPUT_TABLES
 from catchgrid.sinks.tables import commit_record, read_committed, write_once
 from catchgrid.sources.snapshot import input_health_check, scan_snapshot
 from catchgrid.streaming import ingest
+from support import rows_of_spark, same_rows
 
 
 @pytest.fixture()
@@ -32,24 +33,6 @@ def test_write_once_skips_a_complete_table(spark, folder):
     assert sorted(r[0] for r in read_committed(spark, f"{folder}/t").select("id").collect()) == list(range(10))
 
 
-def test_bucketed_table_round_trips_and_groups_without_a_shuffle(spark, folder):
-    df = spark.range(200).select(
-        (F.col("id") % 7).alias("area"), (F.col("id") % 2).cast("int").alias("layer"),
-        F.when(F.col("id") % 5 == 0, None).otherwise(F.col("id") * 1.5).alias("amount"))
-    record, written = write_once(lambda: df, f"{folder}/b", spark, partition_by=("layer",),
-                                 bucket_by=("area",), buckets=4)
-    assert written and record["row_count"] == 200 and record["buckets"] == 4
-    stored = read_committed(spark, f"{folder}/b")
-    assert stored.columns == df.columns
-    def key(row):
-        return (row["area"], row["layer"], row["amount"] is None, row["amount"] or 0.0)
-    assert sorted(stored.collect(), key=key) == sorted(df.collect(), key=key)
-    plan = stored.groupBy("area").agg(F.sum("amount"))._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
-    # A second read (as by a resumed run) registers the stored files again.
-    assert read_committed(spark, f"{folder}/b").count() == 200
-
-
 def test_an_unfinished_attempt_is_never_read(spark, folder):
     spark.range(5).write.parquet(f"{folder}/t/attempt-stopped")  # an attempt without a commit record
     assert commit_record(spark, f"{folder}/t") is None
@@ -125,6 +108,20 @@ def test_fleet_exports_resume_without_duplicates(spark, small_root, folder):
     assert len(folders) == allocation.select("original_fishing_entity_id").distinct().count()
 
 
+def test_allocate_job_reads_the_stored_setup_and_finished_fleets(spark, small_root, folder, monkeypatch):
+    """A rerun builds no derived table and allocates no fleet again; its rows equal a direct allocation."""
+    first = jobs.allocate_all_entities(spark, small_root, folder)
+    want = Pipeline.open(spark, small_root).catch_allocation
+    assert first.count() == want.count() > 0
+    assert same_rows(rows_of_spark(first), rows_of_spark(want.select(*first.columns))) == ([], [])
+    finished = {r[0] for r in first.select("original_fishing_entity_id").distinct().collect()}
+    allocated = []
+    monkeypatch.setattr(jobs, "export_entity_allocations", lambda rows, root: allocated.append(rows))
+    assert jobs.allocate_all_entities(spark, small_root, folder).count() == first.count()
+    assert not any(rows.where(F.col("original_fishing_entity_id").isin(*finished)).count() for rows in allocated)
+    assert not any(r.built for r in jobs.setup_derived_tables(spark, small_root, f"{folder}/derived").collect())
+
+
 def test_streamed_feed_equals_the_batch_records(spark, small_root, folder):
     table = pq.read_table(f"{small_root}/reconstructed_catch.parquet")
     arrivals = Path(folder, "arrivals")
