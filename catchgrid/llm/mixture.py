@@ -82,7 +82,7 @@ def copy_counts(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     Returns id, source, size, source_size, target, copies and taken (size times copies), a row for each
     input row. Documents of size 0 have no copies. Null ids and repeated rows are documents like others.
     """
-    sizes = sizes.select("id", "source", "size")
+    sizes = stored(sizes.select("id", "source", "size"), "document-sizes")
     alike = sizes.groupBy("id", "source", "size").agg(F.count("*").alias("n"))
     targets = source_targets(sizes, weights, share, most)
     rows = (alike.withColumn("number", F.explode(F.sequence(F.lit(1), "n"))).drop("n")

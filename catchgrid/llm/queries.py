@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.llm.batches import stored
 from catchgrid.llm.decontaminate import benchmark_passages
 from catchgrid.llm.licenses import scan_licenses
 from catchgrid.llm.line_dedup import drop_shared_lines
@@ -70,7 +69,7 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix of all sources takes from each document, repeats counted."""
     docs = table(spark, root, "documents")
     sizes = docs.select(F.col("doc_id").alias("id"), "source", word_count(F.col("text")).alias("size"))
-    return copy_counts(stored(sizes, "document-sizes"), weights=(5, 2, 1), share=1.5, most=2).select(
+    return copy_counts(sizes, weights=(5, 2, 1), share=1.5, most=2).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source")
 
 
