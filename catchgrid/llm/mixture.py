@@ -76,8 +76,9 @@ def copy_counts(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share:
     ``sizes`` has the columns id, source and size (a long, not negative). Each document of a source starts
     with the same fractional number of copies. Two documents at a time exchange copies, at random but with
     their total size unchanged, until one has a whole number; what stays open in a group meets what other
-    groups left, and so on up a tree. Large documents are settled first, so that a small one is left over. So a source misses its target by less than one document, and each
-    document keeps its expected number of copies. The draws depend on ids and sizes alone: reruns agree.
+    groups left, and so on up a tree. Large documents are settled first, so that a small one is left over.
+    So a source misses its target by less than one document, and each document keeps its expected number of
+    copies. The draws depend on ids and sizes alone: reruns agree.
 
     Returns id, source, size, source_size, target, copies and taken (size times copies), a row for each
     input row. Documents of size 0 have no copies. Null ids and repeated rows are documents like others.

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PROJECTIONS = 96
+PROJECTIONS = 160
 COLLISIONS = 0.6     # share of the projections on which a vector must fall into the query's window
 FIRST_WIDTH = 0.25   # half the first window, in units of the query's length
 GROWTH = 1.3         # of the window from one round to the next

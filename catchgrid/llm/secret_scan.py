@@ -13,10 +13,8 @@ from catchgrid.llm.batches import stored
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-CANDIDATE = "(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 8      # characters of an assigned value
-
-SAMPLE_DOCS = 500    # documents, about, whose ordinary words the models learn from
 LEAST_RATIO = 12.0   # log-likelihood ratio from which a string counts as random
 
 
@@ -43,12 +41,17 @@ def match_spans(text: Column, pattern: str, rank: int, kind: str, group: int = 0
     return F.when(text.rlike(pattern), found).otherwise(nothing)
 
 
+def character_pairs(value: Column) -> Column:
+    """A code for each two neighbouring characters: 128 times the first one's code plus the second one's."""
+    codes = F.transform(F.split(value, ""), lambda c: F.ascii(c))
+    following = F.greatest(F.size(codes) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, 1, following), F.slice(codes, 2, following), lambda a, b: a * 128 + b)
+
+
 def pair_counts(strings: DataFrame) -> DataFrame:
     """How often each character follows each other one in the column value; codes from 0 to 127."""
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at")
-    pairs = strings.where(F.length("value") > 1).select("value", at)
-    code = F.ascii(F.substr("value", F.col("at"), F.lit(1))) * 128 + F.ascii(F.substr("value", F.col("at") + 1, F.lit(1)))
-    return pairs.select(code.alias("pair")).where("pair between 0 and 16383").groupBy("pair").count()
+    pairs = strings.select(F.explode(character_pairs(F.col("value"))).alias("pair"))
+    return pairs.where("pair between 0 and 16383").groupBy("pair").count()
 
 
 def character_model(strings: DataFrame) -> list[float]:
@@ -66,19 +69,13 @@ def character_model(strings: DataFrame) -> list[float]:
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     """How much likelier a string is as a random one than as an ordinary one, as a logarithm."""
     table = F.from_json(F.lit(json.dumps([round(x, 4) for x in ratios])), F.lit("array<double>"))
-
-    def code(at: Column) -> Column:
-        return F.ascii(F.substr(value, at, F.lit(1)))
-
-    return F.aggregate(F.sequence(F.lit(2), F.length(value)), F.lit(0.0),
-                       lambda total, at: total + F.element_at(table, code(at - 1) * 128 + code(at) + 1))
+    return F.aggregate(character_pairs(value), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1))
 
 
-def ordinary_words(docs: DataFrame, text: str, documents: int) -> DataFrame:
-    """Different words of letters and underscores, eight or more, from about ``SAMPLE_DOCS`` of the documents."""
-    content = F.col(f"`{text}`")
-    few = docs.where(F.pmod(F.xxhash64(content), F.lit(math.ceil((documents + 1) / SAMPLE_DOCS))) == 0)
-    return few.select(F.explode(F.regexp_extract_all(content, F.lit("[A-Za-z_]{8,}"), F.lit(0))).alias("value")).distinct()
+def ordinary_words(docs: DataFrame, text: str) -> DataFrame:
+    """Different words of letters and underscores, eight or more, of all documents."""
+    words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit("[A-Za-z_]{8,}"), F.lit(0))
+    return docs.select(F.explode(words).alias("value")).distinct()
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,9 +87,8 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     strings of 20 or more characters with a digit are of the kind random if the first model makes them far
     likelier than the second, unless they overlap a secret of a known form.
 
-    Places count characters from 0, the end excluded. Null and empty texts have no secrets. The first model
-    learns from all known secrets, the second from the words of about ``SAMPLE_DOCS`` documents, chosen by the
-    hash of their text; the search covers all texts.
+    Places count characters from 0, the end excluded. Null and empty texts have no secrets. The models learn
+    from all known secrets and from the words of all texts.
     """
     others = [c for c in docs.columns if c != text and c.lower() != "secrets"]
     content = F.col("text")
@@ -103,7 +99,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                         match_spans(content, HEX, 2, "hex")).alias("known"),
         match_spans(content, CANDIDATE, 3, "random").alias("other")), "secret-candidates")
     known = found.select(F.explode("known.value").alias("value")).distinct()
-    random, ordinary = character_model(known), character_model(ordinary_words(docs, text, found.count()))
+    random, ordinary = character_model(known), character_model(ordinary_words(docs, text))
     ratios = [a - b for a, b in zip(random, ordinary)]
     added = F.filter("other", lambda x: ~F.exists("known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
                      & (likelihood_ratio(x["value"], ratios) >= LEAST_RATIO))
