@@ -49,32 +49,40 @@ def group_cells(groups: DataFrame, weights: DataFrame) -> DataFrame:
     return cells.withColumn("_amount", F.col("_share") * F.col("weight")).withColumn("_positive", positive)
 
 
-def _multi_record_cells(rows: DataFrame, weights: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Distinct (keys, record) pairs with a non-null contribution, for multi-row records only."""
-    multi = rows.filter((F.col("_record_rows") > 1) & F.col("catch_amount").isNotNull())
-    return multi.join(weights.filter(F.col("weight").isNotNull()), [UA, "taxon_key"]).select(
-        *keys, UID).distinct()
+def _record_counts(rows: DataFrame, groups: DataFrame, weights: DataFrame) -> DataFrame:
+    """(cell_id, taxon_key, year, _n): records with a non-null contribution, each once per cell.
 
-
-def _single_record_counts(groups: DataFrame, weights: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Single-row records per (keys), counting a record once per cell."""
+    Records with several rows are counted per set of areas first, and a set lists each of its cells once.
+    """
     cells = weights.filter(F.col("weight").isNotNull()).select(UA, "taxon_key", "cell_id").distinct()
-    return groups.filter(F.col("_n_single") > 0).join(cells, [UA, "taxon_key"]).groupBy(*keys).agg(
-        F.sum("_n_single").alias("_n"))
-
-
-def allocated_catch_by_cell_year(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    keys = ["cell_id", "taxon_key", "year"]
+    singles = groups.filter(F.col("_n_single") > 0).join(cells, [UA, "taxon_key"]).select(*keys, F.col("_n_single").alias("_n"))
+    several = rows.filter((F.col("_record_rows") > 1) & F.col("catch_amount").isNotNull())
+    sets = several.groupBy(UID, "taxon_key", "year").agg(F.sort_array(F.collect_set(UA)).alias("_areas")).groupBy(
+        "_areas", "taxon_key", "year").agg(F.count(F.lit(1)).alias("_n"))
+    set_cells = sets.select("_areas", "taxon_key").distinct().withColumn(UA, F.explode("_areas")).join(
+        cells, [UA, "taxon_key"]).select("_areas", "taxon_key", "cell_id").distinct()
+    shared = sets.join(set_cells, ["_areas", "taxon_key"]).select(*keys, "_n")
+    return singles.unionByName(shared).groupBy(*keys).agg(F.sum("_n").alias("_n"))
+
+
+def _catch_by_cell(rows: DataFrame, weights: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     groups = group_shares(rows)
-    totals = group_cells(groups, weights).groupBy("cell_id", "year").agg(F.sum("_amount").alias("total_catch"))
-    keys = ("cell_id", "year")
-    singles = _single_record_counts(groups, weights, keys)
-    multis = _multi_record_cells(rows, weights, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    counts = singles.unionByName(multis).groupBy(*keys).agg(F.sum("_n").alias("n_records"))
+    totals = group_cells(groups, weights).groupBy(*keys).agg(F.sum("_amount").alias("total_catch"))
+    counts = _record_counts(rows, groups, weights).groupBy(*keys).agg(F.sum("_n").alias("n_records"))
     return totals.join(counts, list(keys), "left").select(
-        F.col("cell_id").cast("int"), F.col("year").cast("int"), "total_catch",
+        *[F.col(k).cast("int") for k in keys], "total_catch",
         F.coalesce(F.col("n_records"), F.lit(0)).cast("long").alias("n_records"))
 
 
+def allocated_catch_by_cell_year(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    return _catch_by_cell(rows, weights, ("cell_id", "year"))
+
+
+def allocated_catch_by_cell_taxon_year(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    return _catch_by_cell(rows, weights, ("cell_id", "taxon_key", "year"))
+
+
 def allocated_catch_by_eez_year(rows: DataFrame, weights: DataFrame, simple: DataFrame) -> DataFrame:
     zones = simple.select(SIMPLE, F.col("inherited_att_belongs_to_reconstruction_eez_id").alias("eez_id"))
     cells = group_cells(group_shares(rows), weights).join(zones, SIMPLE, "left")

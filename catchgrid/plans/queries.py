@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.operators import allocate, quality, reports
+from catchgrid.operators import allocate, quality, reports, reviews, zone_reports
 from catchgrid.plans import jobs
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
@@ -240,6 +240,12 @@ def allocated_catch_by_cell_year(spark: SparkSession, root: str) -> DataFrame:
     return reports.allocated_catch_by_cell_year(_report_rows(p), p.cell_weights)
 
 
+def allocated_catch_by_cell_taxon_year(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted allocated catch per grid cell, taxon and year: the species-level catch map."""
+    p = _pipeline(spark, root)
+    return reports.allocated_catch_by_cell_taxon_year(_report_rows(p), p.cell_weights)
+
+
 def allocated_catch_by_eez_year(spark: SparkSession, root: str) -> DataFrame:
     """Weighted allocated catch per zone of the receiving simple area and year."""
     p = _pipeline(spark, root)
@@ -322,6 +328,69 @@ def eez_catch_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.eez_catch_trend(_pipeline(spark, root).main_catch_records)
 
 
+def _catch_by_zone(p: Pipeline, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+    rows = allocate.pooled_rows(p.adjusted_records, p.area_taxon_totals, p.roster_fleets, ("year", *extra))
+    return zone_reports.catch_by_zone(rows, p.cell_weights, p.simple_areas, (*keys, *extra))
+
+
+def zone_ecosystem_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """Mean trophic level, primary production required and fishing-in-balance index per zone and year."""
+    p = _pipeline(spark, root)
+    return zone_reports.zone_ecosystem_indicators(_catch_by_zone(p, ("taxon_key", "year")), p.snapshot.taxon)
+
+
+def stock_status_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each stock is developing, exploited, overexploited, collapsed or rebuilding, by year."""
+    return zone_reports.stock_status_by_year(_catch_by_zone(_pipeline(spark, root), ("taxon_key", "year")))
+
+
+def published_catch_table(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """The catch table that users download, by zone, fleet, taxon and kind of catch; stored, then read back."""
+    p = _pipeline(spark, root)
+    s = p.snapshot
+    out = f"{output_root or run_folder(spark, 'published')}/catch"
+
+    def build() -> DataFrame:
+        groups = _catch_by_zone(p, ("taxon_key", "year", reports.FLEET), zone_reports.DIMENSIONS)
+        return zone_reports.published_catch_table(groups, s.eez_zone, s.taxon, s.code_list)
+
+    write_once(build, out, spark)
+    return read_committed(spark, out)
+
+
+def hybrid_area_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Cells, water area and catch behind each hybrid area and data layer."""
+    p = _pipeline(spark, root)
+    return reviews.hybrid_area_footprint(p.hybrid_areas, p.hybrid_area_members, p.area_cells, p.simple_areas,
+                                         p.snapshot.code_list, p.shared_resolved_records)
+
+
+def depth_band_choice_by_taxon(spark: SparkSession, root: str) -> DataFrame:
+    """Which depth bands depth-adjusted catch was placed in, per taxon and year."""
+    p = _pipeline(spark, root)
+    return reviews.depth_band_choice_by_taxon(p.adjusted_records, p.depth_areas)
+
+
+def catch_without_access(spark: SparkSession, root: str) -> DataFrame:
+    """Catch in foreign zones without an access agreement that covers it."""
+    p = _pipeline(spark, root)
+    s = p.snapshot
+    return reviews.catch_without_access(p.main_catch_records, s.taxon, s.eez_zone, s.access_agreement)
+
+
+def catch_release_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the main catch feed that changed since the previous data release."""
+    return reviews.catch_release_changes(Snapshot.previous_release(spark, root).reconstructed_catch,
+                                         Snapshot.read(spark, root).reconstructed_catch)
+
+
+def allocation_change_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each fleet's allocated catch per year since the previous data release."""
+    releases = [Pipeline(Snapshot.previous_release(spark, root)), _pipeline(spark, root)]
+    return reviews.allocation_change(*(reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+                                       for p in releases))
+
+
 # ----- data quality ---------------------------------------------------------------------
 def catch_record_validation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Main-feed rows that fail a validation rule, with the first failing rule.

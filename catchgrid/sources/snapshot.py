@@ -34,6 +34,13 @@ class Snapshot:
     def read(cls, spark: SparkSession, root: str) -> "Snapshot":
         return cls(spark, {name: read_table(spark, root, name) for name in INPUT_TABLES})
 
+    @classmethod
+    def previous_release(cls, spark: SparkSession, root: str) -> "Snapshot":
+        """The snapshot as of the data release before: its own main catch feed, all other tables as they are."""
+        archived = spark.read.schema(INPUT_SCHEMAS["reconstructed_catch"]).parquet(
+            table_path(root, "previous_reconstructed_catch"))
+        return cls(spark, cls.read(spark, root).tables | {"reconstructed_catch": archived})
+
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
         if name in tables:
