@@ -16,7 +16,7 @@ BLOCK = 16_384       # vectors, and queries, that meet in one task
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64)
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
 class ProjectionIndex:
@@ -34,8 +34,11 @@ class ProjectionIndex:
         self.directions = rng.normal(size=(vectors.shape[1] + 1, PROJECTIONS))
         lifted = np.column_stack([vectors, np.sqrt(np.maximum(0, self.length ** 2 - lengths))]) / self.length
         values = (lifted @ self.directions).T
-        self.order = np.argsort(values, axis=1)
-        self.values = np.take_along_axis(values, self.order, axis=1)
+        order = np.argsort(values, axis=1)
+        self.values = np.take_along_axis(values, order, axis=1)
+        self.places = np.empty(order.shape, np.min_scalar_type(len(vectors)))  # of each vector in the sorted arrays
+        np.put_along_axis(self.places, order, np.arange(len(vectors), dtype=self.places.dtype)[None], axis=1)
+        self.round = 0
 
     def windows(self, queries: np.ndarray) -> np.ndarray:
         """Where each query's windows begin and end in the sorted arrays: (round, query, side, projection)."""
@@ -49,19 +52,47 @@ class ProjectionIndex:
             out[:, :, 1, i] = np.searchsorted(values, at[:, i] + half, side="right")
         return out
 
+    def collisions(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """On how many projections each vector's place lies in the window from ``low`` to ``high``."""
+        kind = self.places.dtype
+        low, width = low.astype(kind)[:, None], (high - low).astype(kind)[:, None]
+        count = np.zeros(self.places.shape[1], np.uint8)
+        for i in range(0, PROJECTIONS, 16):
+            # Places before the window wrap round to large numbers.
+            inside = self.places[i:i + 16] - low[i:i + 16] < width[i:i + 16]
+            count += np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
+        return count
+
     def candidates(self, windows: np.ndarray, wanted: int) -> np.ndarray:
-        """Vectors that collide with a query often enough, from windows that widen until there are plenty."""
-        count = np.zeros(len(self.vectors), np.int64)
+        """Vectors that collide with a query often enough, in the narrowest windows that yield plenty of them.
+
+        Wider windows hold all that narrower ones do, so the search may start from the width that the last
+        query needed.
+        """
         enough = min(len(self.vectors), wanted + VERIFIED * len(self.vectors))
-        left = right = windows[0, 0].tolist()
-        for low, high in windows.tolist():
-            new = [o[a:b] for o, a, b in zip(self.order, low, left)] + [o[a:b] for o, a, b in zip(self.order, right, high)]
-            count += np.bincount(np.concatenate(new), minlength=len(count))
-            found = np.flatnonzero(count >= COLLISIONS * PROJECTIONS)
-            if len(found) >= enough:
-                break
-            left, right = low, high
-        return found
+
+        def found(width: int) -> np.ndarray:
+            return np.flatnonzero(self.collisions(*windows[width]) >= COLLISIONS * PROJECTIONS)
+
+        self.round = min(self.round, len(windows) - 1)
+        near = found(self.round)
+        while len(near) < enough and self.round + 1 < len(windows):
+            self.round += 1
+            near = found(self.round)
+            if len(near) >= enough:
+                return near
+        while self.round and len(fewer := found(self.round - 1)) >= enough:
+            self.round -= 1
+            near = fewer
+        return near
+
+
+def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Where the ``k`` largest scores are, the largest first, ties by id."""
+    if len(ids) > k:
+        few = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+        return few[np.lexsort((ids[few], -scores[few]))[:k]]
+    return np.lexsort((ids, -scores))
 
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -76,7 +107,7 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
                 near = index.candidates(windows, k + 1)
                 near = near[ids[near] != query_id]
                 scores = index.vectors[near] @ query
-                best = np.lexsort((ids[near], -scores))[:k]
+                best = _best(ids[near], scores, k)
                 found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
         out = [np.concatenate(x) for x in zip(*found)]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), out)))
