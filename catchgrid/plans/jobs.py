@@ -7,6 +7,7 @@ what is missing, and nothing already stored is rewritten or deleted.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -19,7 +20,7 @@ from catchgrid.rules import Repairs
 from catchgrid.sinks.tables import (
     commit_record, path_exists, read_committed, write_committed, write_once,
 )
-from catchgrid.sources.snapshot import input_health_check
+from catchgrid.sources.snapshot import Snapshot, input_health_check, read_table
 
 # Derived tables in build order: (name, pipeline stages it replaces, partition columns).
 DERIVED_TABLES = (
@@ -43,6 +44,7 @@ DERIVED_TABLES = (
 
 SUPPORT_TABLES = ("area_cell_assignment", "simple_areas", "ocean_cell", "adjusted_records")
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+AREA_VIEW_OPTIONS = {"header": "false", "mode": "FAILFAST"}
 ALLOCATION_FILE_COLUMNS = ("universal_data_id", "allocation_simple_id", "cell_id", "allocated_catch")
 
 
@@ -50,6 +52,15 @@ def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
+def _check_inputs(spark: SparkSession, snapshot_root: str, output_root: str) -> None:
+    """Store the health of the input tables; stop if one of them cannot be read."""
+    health = input_health_check(spark, snapshot_root)
+    write_once(lambda: health, _join(output_root, "_input_health"), spark, fmt="json")
+    failed = [r["table_name"] for r in health.filter(F.col("status") == "FAILED").collect()]
+    if failed:
+        raise RuntimeError(f"input tables cannot be read: {', '.join(failed)}")
+
+
 def setup_derived_tables(spark: SparkSession, snapshot_root: str, output_root: str,
                          repairs: Repairs = Repairs()) -> DataFrame:
     """Check the inputs, then build and store the fifteen derived tables in order.
@@ -58,14 +69,12 @@ def setup_derived_tables(spark: SparkSession, snapshot_root: str, output_root: s
     later tables are built from the stored copies, so a rerun after a stop writes
     only what is missing and stores the same rows.
     """
-    health = input_health_check(spark, snapshot_root)
-    write_once(lambda: health, _join(output_root, "_input_health"), spark, fmt="json")
-    failed = [r["table_name"] for r in health.filter(F.col("status") == "FAILED").collect()]
-    if failed:
-        raise RuntimeError(f"input tables cannot be read: {', '.join(failed)}")
+    _check_inputs(spark, snapshot_root, output_root)
+    return _store_derived(Pipeline.open(spark, snapshot_root, repairs), output_root)
 
-    pipeline = Pipeline.open(spark, snapshot_root, repairs)
-    report = []
+
+def _store_derived(pipeline: Pipeline, output_root: str) -> DataFrame:
+    spark, report = pipeline.spark, []
     for name, stages, partition_by in DERIVED_TABLES:
         root = _join(output_root, name)
         record, built = write_once(lambda: getattr(pipeline, stages[0]), root, spark, partition_by=partition_by)
@@ -173,7 +182,11 @@ def allocate_all_entities(spark: SparkSession, snapshot_root: str, output_root:
     """
     derived_root = derived_root or _join(output_root, "derived")
     setup_derived_tables(spark, snapshot_root, derived_root, repairs)
-    pipeline = open_derived(spark, snapshot_root, derived_root, repairs)
+    return _allocate_from_stored(open_derived(spark, snapshot_root, derived_root, repairs), output_root)
+
+
+def _allocate_from_stored(pipeline: Pipeline, output_root: str) -> DataFrame:
+    spark = pipeline.spark
     export_support_tables(pipeline, output_root)
     finished, fleets = _finished_fleets(spark, _join(output_root, "allocations")), pipeline.roster_fleets
     if finished is not None:
@@ -183,6 +196,46 @@ def allocate_all_entities(spark: SparkSession, snapshot_root: str, output_root:
     return stored_allocations(spark, output_root)
 
 
+def simple_areas_from_csv(spark: SparkSession, snapshot_root: str, output_root: str) -> DataFrame:
+    """The candidate areas by way of a headerless CSV file under ``output_root``, with declared types.
+
+    An empty field is null; a value that does not fit the type of its column fails the job that reads it.
+    """
+    view = _join(output_root, "area_view")
+    write_once(lambda: read_table(spark, snapshot_root, "simple_area_source"), view, spark, fmt="csv",
+               options=AREA_VIEW_OPTIONS)
+    return read_committed(spark, view, AREA_VIEW_OPTIONS)
+
+
+def versioned_release_run(spark: SparkSession, snapshot_root: str, output_root: str, version: str) -> DataFrame:
+    """A whole release: area view, derived tables, support tables and every fleet's allocation.
+
+    All output lies under ``<output_root>/<version>``. The allocation reads the derived tables stored there, not
+    the catch feeds. A stopped run goes on where it stopped. A finished one is only read again, whatever has
+    become of the feeds.
+
+    Returns (fishing_entity_id, n_records, n_allocated, n_rows) for each fleet of the roster: its records, those
+    of them with an allocation, and the stored allocation rows.
+    """
+    if not re.fullmatch(r"\w[\w.-]*", version):
+        raise ValueError(f"a version is a plain folder name, not {version!r}")
+    root = _join(output_root, version)
+    report, derived = _join(root, "report"), _join(root, "derived")
+    if commit_record(spark, report) is None:
+        _check_inputs(spark, snapshot_root, root)
+        snapshot = Snapshot.read(spark, snapshot_root)
+        areas = simple_areas_from_csv(spark, snapshot_root, root)
+        _store_derived(Pipeline(Snapshot(spark, snapshot.tables | {"simple_area_source": areas})), derived)
+        pipeline = open_derived(spark, snapshot_root, derived)
+        allocated = _allocate_from_stored(pipeline, root).groupBy("original_fishing_entity_id").agg(
+            F.count_distinct("universal_data_id").alias("n_allocated"), F.count(F.lit(1)).alias("n_rows"))
+        fleets = pipeline.entity_roster.join(
+            allocated, F.col("fishing_entity_id") == F.col("original_fishing_entity_id"), "left")
+        write_committed(fleets.select("fishing_entity_id", "n_records", *(
+            F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in ("n_allocated", "n_rows"))), report)
+    return read_committed(spark, report)
+
+
 def load_results_to_database(pipeline: Pipeline, output_root: str, url: str,
                              properties: Mapping[str, str] | None = None) -> DataFrame:
     """Append the support tables and every stored fleet result to database tables.
@@ -209,5 +262,5 @@ def committed(spark: SparkSession, output_root: str, name: str) -> dict | None:
 __all__ = [
     "DERIVED_TABLES", "SUPPORT_TABLES", "allocate_all_entities", "export_entity_allocations",
     "export_support_tables", "load_results_to_database", "open_derived", "setup_derived_tables",
-    "stored_allocations", "write_committed",
+    "stored_allocations", "versioned_release_run", "write_committed",
 ]

@@ -474,6 +474,12 @@ def allocate_all_entities(spark: SparkSession, root: str, output_root: str | Non
     return jobs.allocate_all_entities(spark, root, output_root or run_folder(spark, "allocate"))
 
 
+def versioned_release_run(spark: SparkSession, root: str, output_root: str | None = None,
+                          version: str = "release") -> DataFrame:
+    """A whole release under one version: area view, derived tables, exports and all allocations; rows per fleet."""
+    return jobs.versioned_release_run(spark, root, output_root or run_folder(spark, "releases"), version)
+
+
 # ----- streaming ------------------------------------------------------------------------
 def catch_feed_stream_ingest(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Stream the main feed's files through normalisation into a partitioned table."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catchgrid.plans import jobs, queries
 from catchgrid.plans.pipeline import Pipeline
-from catchgrid.schemas import INPUT_TABLES
+from catchgrid.schemas import INPUT_SCHEMAS, INPUT_TABLES
 from catchgrid.sinks.tables import commit_record, read_committed, write_once
 from catchgrid.sources.snapshot import input_health_check, scan_snapshot
 from catchgrid.streaming import ingest
@@ -122,6 +122,42 @@ def test_allocate_job_reads_the_stored_setup_and_finished_fleets(spark, small_ro
     assert not any(r.built for r in jobs.setup_derived_tables(spark, small_root, f"{folder}/derived").collect())
 
 
+def test_a_release_resumes_and_is_never_rewritten(spark, small_root, folder, monkeypatch):
+    """A run stopped after setup ends like an unbroken one, and a finished version ignores later feeds."""
+    shutil.copytree(small_root, f"{folder}/snapshot")
+    with monkeypatch.context() as patched:
+        patched.setattr(jobs, "export_support_tables", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.versioned_release_run(spark, f"{folder}/snapshot", f"{folder}/out", "v1")
+    first = sorted(jobs.versioned_release_run(spark, f"{folder}/snapshot", f"{folder}/out", "v1").collect())
+
+    p = Pipeline.open(spark, small_root)
+    allocated = {r[0]: (r[1], r[2]) for r in p.catch_allocation.groupBy("original_fishing_entity_id").agg(
+        F.count_distinct("universal_data_id"), F.count("*")).collect()}
+    assert allocated and first == sorted(
+        (r.fishing_entity_id, r.n_records, *allocated.get(r.fishing_entity_id, (0, 0))) for r in p.entity_roster.collect())
+
+    files = {x: x.stat().st_mtime_ns for x in Path(folder, "out").rglob("*")}
+    feed = f"{folder}/snapshot/reconstructed_catch.parquet"
+    Path(feed).chmod(0o644)
+    pq.write_table(pq.read_table(feed).slice(0, 10), feed)
+    assert sorted(jobs.versioned_release_run(spark, f"{folder}/snapshot", f"{folder}/out", "v1").collect()) == first
+    assert {x: x.stat().st_mtime_ns for x in Path(folder, "out").rglob("*")} == files
+
+
+def test_areas_pass_through_csv(spark, folder):
+    """Nulls survive; a stored value of another type fails the read."""
+    schema = INPUT_SCHEMAS["simple_area_source"]
+    rows = [(1, 7, 27.5, 1, None, 0, 1), (None,) * 7]
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/simple_area_source.parquet")
+    areas = jobs.simple_areas_from_csv(spark, folder, folder)
+    assert areas.schema == schema and {tuple(r) for r in areas.collect()} == set(rows)
+    part = next(p for p in Path(folder, "area_view").glob("attempt-*/part-*") if "27.5" in p.read_text())
+    part.with_name("part-added.csv").write_text("1,seven,27.0,1,0,0,1\n")
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        jobs.simple_areas_from_csv(spark, folder, folder).collect()
+
+
 def test_streamed_feed_equals_the_batch_records(spark, small_root, folder):
     table = pq.read_table(f"{small_root}/reconstructed_catch.parquet")
     arrivals = Path(folder, "arrivals")
