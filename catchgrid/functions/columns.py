@@ -47,10 +47,6 @@ def join_ids(ids: Column) -> Column:
     return F.array_join(ids.cast("array<string>"), ",")
 
 
-def sorted_ids(ids: Column) -> Column:
-    return F.array_sort(ids)
-
-
 def id_tokens(text: Column) -> Column:
     """Integer tokens of a comma-joined id list as an array; null or '' gives none."""
     return F.split(F.nullif(text, F.lit("")), ",")

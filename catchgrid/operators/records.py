@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from catchgrid import rules
 from catchgrid.functions.columns import classify_area_type
 from catchgrid.functions.ids import record_ids, repeated_ids
-from catchgrid.functions.lookups import allocation_years, code_entries, code_lookup, unique_lookup
+from catchgrid.functions.lookups import allocation_years, code_lookup, unique_lookup
 from catchgrid.schemas import CATCH_RECORD_COLUMNS
 
 MAIN_FEED = 0
@@ -162,7 +162,3 @@ def catch_records(main_rows: DataFrame, gridded_rows: DataFrame, main_ids: DataF
                       None if gridded_ids is None else repeated_ids(gridded_ids))
     cols = ["universal_data_id", *CATCH_RECORD_COLUMNS]
     return main.select(*cols).unionByName(grid.select(*cols))
-
-
-def code_names(code_list: DataFrame, list_name: str) -> DataFrame:
-    return code_entries(code_list, list_name).select("code_id", "name")
