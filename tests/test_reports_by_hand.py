@@ -100,3 +100,16 @@ def test_species_ranges(spark):
     assert found(quality.taxon_distribution_validation(rows, taxa, cells)) == {
         (2, "repeated_pair"), (3, "null_abundance"), (4, "abundance_out_of_range"), (5, "unknown_taxon"),
         (6, "unknown_cell"), (7, "repeated_pair")}
+
+
+def test_gridded_feed(spark):
+    """Each row fails one rule more than the next, but for the last, which passes."""
+    codes = table(spark, INPUT_SCHEMAS["code_list"], *(
+        dict(zip(("list_name", "code_id", "flag"), r)) for r in [
+            ("big_cell", 1, False), ("big_cell", 2, True), ("fishing_entity", 3, None), ("year", 2000, True), ("year", 2021, False)]))
+    names = ("row_id", "catch", "big_cell_id", "catch_type_id", "fishing_entity_id", "year")
+    rows = table(spark, INPUT_SCHEMAS["gridded_catch"], *(dict(zip(names, r)) for r in [
+        (1, None, None, 9, 9, 2021), (2, -1.0, None, 9, 9, 2021), (3, 0.0, None, 9, 9, 2021), (4, 0.0, 2, 9, 9, 2021),
+        (5, 0.0, 1, None, 9, 2021), (6, 0.0, 1, 2, 9, 2021), (7, 0.0, 1, 2, 3, 2021), (8, 0.0, 1, 2, 3, 2000)]))
+    reasons = ("null_catch", "negative_catch", "unknown_big_cell", "land_locked", "no_input_type", "unknown_fleet", "late_year")
+    assert found(quality.gridded_catch_validation(rows, codes)) == {(n, 2021, r) for n, r in enumerate(reasons, 1)}
