@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
 
     Words are parted by ASCII white space, A-Z lower-cased; a fingerprint takes all shingles of
     ``shingle`` words, repeats included. component_id is the smallest id among the documents that links
-    connect; keeper is the key (``batches.row_key``) of the one document to keep of them.
+    connect; keeper is the key (``batches.row_key``) of the one document to keep of them, that with the largest id.
 
     Texts that are null, empty or blank have the fingerprint 0 and are linked like any other. Null ids
     are passed over when the smallest id is chosen; if a component has no other, its component_id is null.
@@ -163,19 +163,21 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
                        F.col(f"`{text}`").alias("text"))
     prints = stored(with_fingerprints(rows, "text", shingle).select("id", "key", "fingerprint"), "fingerprints")
     least = prints.groupBy("fingerprint").agg(
-        F.min("id").alias("least"), F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))
+        F.min("id").alias("least"), F.max(F.struct("id", "key")).alias("last"))
     groups = stored(near_duplicate_groups(prints, most_bits).join(least, "fingerprint"), "near-duplicate-groups")
-    chosen = groups.groupBy("group").agg(F.min("least").alias("component_id"), F.min("first").alias("first"))
+    chosen = groups.groupBy("group").agg(F.min("least").alias("component_id"), F.max("last").alias("last"))
     labels = groups.select("fingerprint", "group").join(chosen, "group").select(
-        "fingerprint", "component_id", F.col("first.key").alias("keeper"))
+        "fingerprint", "component_id", F.col("last.key").alias("keeper"))
     return prints.join(labels, "fingerprint").select("id", "key", "fingerprint", "component_id", "keeper")
 
 
 def drop_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text", shingle: int = 3,
                          most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+    """``docs`` with one document of each group of near-duplicates, the one with the largest id.
 
-    Of rows with the same id and text, one stays. Documents with a null id come last in their group.
+    ``drop_shared_lines`` leaves a shared line in the document with the largest id that holds it, so the line
+    stays here too when its other holders are near-duplicates. Of rows with the same id and text, one stays. A
+    null id ranks below every other id.
     """
     key = "near-duplicate key"
     keepers = near_duplicates(docs, identity, text, shingle, most_bits).select(F.col("keeper").alias(key)).distinct()

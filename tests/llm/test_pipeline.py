@@ -11,3 +11,16 @@ def test_stages_narrow_the_corpus(spark, small_root):
     assert mixed.columns == [*corpus_pipeline.COLUMNS, "copies"]
     ids = [r.doc_id for r in mixed.collect()]
     assert len(ids) == len(set(ids)) and set(ids) < given
+
+
+def test_shared_lines_survive_near_dedup_once(spark, documents, small_root):
+    """The last holder of each shared line has a near-copy with a smaller id."""
+    lines = [f"This line number {i} is long enough to count as a shared one" for i in range(3)]
+    texts = []
+    for i, line in enumerate(lines):
+        body = "\n".join(f"{i} {n * n} own words" for n in range(2000))
+        texts += [f"{line}\n" + " ".join(f"{i}x{k}y{n}" for n in range(50)) for k in range(4)] + [f"{body}\n{line}"] * 2
+    docs = corpus_pipeline.drop_common_lines(spark, documents(texts), small_root)
+    kept = [r.text.split("\n") for r in corpus_pipeline.keep_one_of_each(spark, docs, small_root).collect()]
+    assert len(kept) == len(texts) - len(lines)
+    assert [sum(text.count(line) for text in kept) for line in lines] == [1, 1, 1]

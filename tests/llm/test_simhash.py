@@ -86,7 +86,7 @@ def test_one_document_of_each_group_stays(documents):
     docs = documents(["a b c d"] * 4 + ["other words stand here", None, None], [4, 3, 3, None, 9, None, None])
     kept = drop_near_duplicates(docs.withColumns({"key": F.lit(1), "Group": F.lit(2)}))
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [
-        (0, ""), (3, "a b c d"), (9, "other words stand here")]
+        (0, ""), (4, "a b c d"), (9, "other words stand here")]
     assert kept.columns == [*docs.columns, "key", "Group"]
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
