@@ -13,7 +13,8 @@ from catchgrid.llm.batches import stored
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{12,}"
 HEX = "[0-9a-f]{32,}"
-CANDIDATE = "(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
+ORDINARY = "[A-Za-z0-9+/_=-]{8,}"
 LEAST_VALUE = 8      # characters of an assigned value
 LEAST_RATIO = 12.0   # log-likelihood ratio from which a string counts as random
 
@@ -54,12 +55,13 @@ def pair_counts(strings: DataFrame) -> DataFrame:
     return pairs.where("pair between 0 and 16383").groupBy("pair").count()
 
 
-def character_model(strings: DataFrame) -> list[float]:
+def character_model(strings: DataFrame, less: int = 0) -> list[float]:
     """Log-probabilities of the next character after each one: a first-order Markov chain.
 
-    Rare pairs lean on how common the second character is at all.
+    Rare pairs lean on how common the second character is at all. Each pair counts ``less`` times less than it
+    occurs: with 1, a string that the model has learnt from does not vouch for itself.
     """
-    counts = {r.pair: r["count"] for r in pair_counts(strings).collect()}
+    counts = {r.pair: r["count"] - less for r in pair_counts(strings).collect()}
     after = [sum(counts.get(a * 128 + b, 0) for b in range(128)) for a in range(128)]
     single = [sum(counts.get(a * 128 + b, 0) for a in range(128)) + 0.5 for b in range(128)]
     total = sum(single)
@@ -72,10 +74,12 @@ def likelihood_ratio(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(character_pairs(value), F.lit(0.0), lambda total, pair: total + F.element_at(table, pair + 1))
 
 
-def ordinary_words(docs: DataFrame, text: str) -> DataFrame:
-    """Different words of letters and underscores, eight or more, of all documents."""
-    words = F.regexp_extract_all(F.col(f"`{text}`"), F.lit("[A-Za-z_]{8,}"), F.lit(0))
-    return docs.select(F.explode(words).alias("value")).distinct()
+def ordinary_strings(docs: DataFrame, text: str) -> DataFrame:
+    """Different strings of a candidate's characters, eight or more, of all documents, without known secrets."""
+    rest = F.col(f"`{text}`")
+    for known in (ASSIGN, ACCESS, HEX):
+        rest = F.regexp_replace(rest, known, " ")
+    return docs.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))).alias("value")).distinct()
 
 
 def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -83,12 +87,12 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     The kinds assign (a named secret with a value of eight characters or more), access (access keys) and hex
     (32 or more hexadecimal digits) follow from their patterns. They are also the labelled samples of random
-    strings: against ordinary words of the same documents, they train two character Markov models. Other
-    strings of 20 or more characters with a digit are of the kind random if the first model makes them far
+    strings: against the other strings of the same documents, they train two character Markov models. Other
+    strings of 20 or more characters are of the kind random if the first model makes them far
     likelier than the second, unless they overlap a secret of a known form.
 
     Places count characters from 0, the end excluded. Null and empty texts have no secrets. The models learn
-    from all known secrets and from the words of all texts.
+    from all known secrets and from the other strings of all texts.
     """
     others = [c for c in docs.columns if c != text and c.lower() != "secrets"]
     content = F.col("text")
@@ -99,7 +103,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
                         match_spans(content, HEX, 2, "hex")).alias("known"),
         match_spans(content, CANDIDATE, 3, "random").alias("other")), "secret-candidates")
     known = found.select(F.explode("known.value").alias("value")).distinct()
-    random, ordinary = character_model(known), character_model(ordinary_words(docs, text))
+    random, ordinary = character_model(known), character_model(ordinary_strings(docs, text), less=1)
     ratios = [a - b for a, b in zip(random, ordinary)]
     added = F.filter("other", lambda x: ~F.exists("known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
                      & (likelihood_ratio(x["value"], ratios) >= LEAST_RATIO))

@@ -50,5 +50,17 @@ def test_random_strings_are_told_from_words(documents):
     assert not any(found[i] for i in found if i != 15)
 
 
+def test_letters_alone_and_addresses(spark, small_root):
+    """A key without digits is random, the path of an address among others is not. All are made up for the test."""
+    docs = spark.read.parquet(f"{small_root.replace('sf0.001', 'sf0.01')}/documents.parquet").select("doc_id", "text")
+    key, path = "xKqZvBnmRtYpLwQsDfGh", "com/en/blog/2023/05/my-holiday-photos"
+    others = [f"see example.com/en/news/{year}/{month:02}/the-{word}-report there"
+              for year in range(2015, 2025) for month, word in enumerate(["garden", "harbour", "music", "holiday", "photo"], 1)]
+    added = spark.createDataFrame([(-1, f"see {key} there"), (-2, f"see example.{path} there"),
+                                   *((-3 - i, text) for i, text in enumerate(others))], docs.schema)
+    found = find_secrets(docs.union(added)).where("doc_id < 0").collect()
+    assert [(r.doc_id, x.value) for r in found for x in r.secrets] == [(-1, key)]
+
+
 def test_empty_table(documents):
     assert find_secrets(documents(["x"]).limit(0)).count() == 0
