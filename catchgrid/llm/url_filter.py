@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from catchgrid.llm.batches import stored
 
-DEPTH = 3           # path segments that a template tells apart
-MOST_BRANCHES = 50  # different segments at one place beyond which they count as variable
-SAME = 2.0          # standard errors within which a branch's share of blocked pages is its siblings'
+DEPTH = 3   # path segments that a template tells apart
+SAME = 2.0  # standard errors within which a branch's share of blocked pages is its siblings'
 
 
 def url_host(url: Column) -> Column:
@@ -40,36 +39,24 @@ def _share(blocked: str, allowed: str) -> Column:
 
 
 def template_verdicts(paths: DataFrame) -> DataFrame:
-    """(host, segments, rejected) for each host and list of segments.
+    """(host, segments, rejected) for each host and list of segments with labelled pages.
 
-    ``paths`` has host, segments, blocked and allowed, the number of labelled pages of either kind. The tree
-    of each host grows by one segment at a time. A place with very many different segments has one wildcard
-    branch. Sibling branches whose shares of blocked pages agree within chance are merged. A template is
-    rejected if more than half of its labelled pages are blocked after smoothing; without labelled pages it is
-    not.
+    ``paths`` has host, segments, blocked and allowed, the number of labelled pages of either kind. The paths
+    of each host form a tree, whatever its width. Sibling templates whose shares of blocked pages
+    agree within chance are merged. A template is rejected if more than half of its labelled pages are blocked
+    after smoothing. Templates without labelled pages take no part.
     """
-    nodes = paths.withColumns({"template": F.lit(""), "parent": F.lit("")})
-    for level in range(DEPTH):
-        segment = F.get("segments", F.lit(level))
-        wide = (nodes.groupBy("host", "template").agg(F.count_distinct(segment).alias("branches"))
-                .where(F.col("branches") > MOST_BRANCHES))
-        branch = F.when(segment.isNull(), "").when(F.col("branches").isNotNull(), "/*").otherwise(F.concat(F.lit("/"), segment))
-        nodes = nodes.join(wide, ["host", "template"], "left").select(
-            "host", "segments", "blocked", "allowed", F.concat("template", branch).alias("template"),
-            F.when(segment.isNull(), F.col("parent")).otherwise(F.col("template")).alias("parent"))
     sums = [F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")]
-    templates = nodes.groupBy("host", "parent", "template").agg(*sums)
-    siblings = templates.groupBy("host", "parent").agg(F.sum("blocked").alias("all_blocked"), F.sum("allowed").alias("all_allowed"))
     labelled, usual = F.col("blocked") + F.col("allowed"), _share("all_blocked", "all_allowed")
-    alike = (labelled > 0) & (F.abs(_share("blocked", "allowed") - usual) <= SAME * F.sqrt(usual * (1 - usual) / labelled))
+    templates = paths.where(labelled > 0).withColumn(
+        "parent", F.slice("segments", 1, F.greatest(F.size("segments") - 1, F.lit(0))))
+    siblings = templates.groupBy("host", "parent").agg(F.sum("blocked").alias("all_blocked"), F.sum("allowed").alias("all_allowed"))
+    alike = F.abs(_share("blocked", "allowed") - usual) <= SAME * F.sqrt(usual * (1 - usual) / labelled)
     templates = templates.join(siblings, ["host", "parent"]).withColumn(
-        "branch", F.when(alike, F.concat("parent", F.lit("/*"))).otherwise(F.col("template")))
+        "branch", F.when(alike, F.array(F.lit("/"))).otherwise(F.col("segments")))  # no segment holds a slash
     merged = templates.groupBy("host", "parent", "branch").agg(*sums).withColumn("rejected", _share("blocked", "allowed") > 0.5)
-    verdicts = templates.select("host", "parent", "template", "branch").join(
-        merged.select("host", "parent", "branch", "rejected"), ["host", "parent", "branch"])
-    return nodes.select("host", "template", "parent", "segments").join(
-        verdicts.select("host", "parent", "template", "rejected"), ["host", "parent", "template"]).select(
-        "host", "segments", "rejected")
+    return templates.select("host", "parent", "branch", "segments").join(
+        merged.select("host", "parent", "branch", "rejected"), ["host", "parent", "branch"]).select("host", "segments", "rejected")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:

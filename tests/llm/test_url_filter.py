@@ -45,3 +45,11 @@ def test_templates_learn_from_rules(pages):
     found = judge_urls(pages(urls + new), rules).orderBy("page_id").collect()
     assert [r.verdict for r in found[-4:]] == ["block", "allow", "allow", "allow"]
     assert judge_urls(pages(urls).limit(0), rules).count() == 0
+
+
+def test_pages_of_a_wide_host_without_labels_stay(pages):
+    """One page under a blocked segment says nothing about the 59 other segments, nor about numbered pages."""
+    names = [a + b for a in "klmnopqr" for b in "abcdefgh"][:59]
+    urls = ["http://wide.net/es/5", "http://wide.net/es/", "http://wide.net/5", *(f"http://wide.net/{n}/5" for n in names)]
+    found = judge_urls(pages(urls), RULES).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * 2 + ["allow"] * 60
