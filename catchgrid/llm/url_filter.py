@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from catchgrid.llm.batches import stored
 
-DEPTH = 3   # path segments that a template tells apart
 SAME = 2.0  # standard errors within which a branch's share of blocked pages is its siblings'
 
 
@@ -42,7 +41,7 @@ def template_verdicts(paths: DataFrame) -> DataFrame:
     """(host, segments, rejected) for each host and list of segments with labelled pages.
 
     ``paths`` has host, segments, blocked and allowed, the number of labelled pages of either kind. The paths
-    of each host form a tree, whatever its width. Sibling templates whose shares of blocked pages
+    of each host form a tree, whatever its depth and width. Sibling templates whose shares of blocked pages
     agree within chance are merged. A template is rejected if more than half of its labelled pages are blocked
     after smoothing. Templates without labelled pages take no part.
     """
@@ -76,7 +75,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     rows = rows.select("page", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rows = rows.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     decided = F.coalesce(*(F.when(F.col("rule") == rule, verdict) for rule, verdict in rules.items()), F.lit(None).cast("string"))
-    segments = F.slice(F.filter(F.split("path", "/"), lambda s: s != ""), 1, DEPTH)
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
     rows = rows.withColumns({"decided": decided, "segments": F.transform(
         segments, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))})
     paths = stored(rows.groupBy("host", "segments").agg(F.count_if(F.col("decided") == "block").alias("blocked"),

@@ -53,3 +53,9 @@ def test_pages_of_a_wide_host_without_labels_stay(pages):
     urls = ["http://wide.net/es/5", "http://wide.net/es/", "http://wide.net/5", *(f"http://wide.net/{n}/5" for n in names)]
     found = judge_urls(pages(urls), RULES).orderBy("page_id").collect()
     assert [r.verdict for r in found] == ["block"] * 2 + ["allow"] * 60
+
+
+def test_deep_rules_leave_their_neighbours(pages):
+    urls = ["http://site.org/a/b/c/bad/x", "http://site.org/a/b/c/good/x"]
+    found = judge_urls(pages(urls), {"site.org/a/b/c/bad/": "block"}).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow"]
