@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from catchgrid.llm.quality import train_line_model, with_quality
 from catchgrid.llm.secret_scan import find_secrets
 from catchgrid.llm.simhash import near_duplicates
 from catchgrid.llm.substring_dedup import remove_repeated_passages
+from catchgrid.llm.token_files import read_documents, write_token_files
 from catchgrid.llm.url_filter import judge_urls
+from catchgrid.session import run_folder
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -117,3 +121,15 @@ URL_RULES = {
 def url_filter(spark: SparkSession, root: str) -> DataFrame:
     """Whether to allow or block each page, by rules for hosts and paths and by what they imply for others."""
     return judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+
+
+def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document lies in the corpus's token files, and a checksum of its ids as read back from there.
+
+    ``tokenizer`` is a tokenizer file, by default byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = write_token_files(docs, tokenizer, run_folder(spark, "token-files"))
+    return read_documents(files, docs.schema["doc_id"].dataType).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
