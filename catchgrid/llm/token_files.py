@@ -4,8 +4,9 @@ Documents are sorted by id, encoded and packed one after another into sequences
 task writes its documents to one file in Arrow's file format; ids and masks are fixed-size lists, so any
 sequence of a memory-mapped file is a view into it, found without reading what stands before.
 
-A file's columns are ``ids`` (unsigned 32-bit), ``mask`` (1 for ids, 0 for the padding after the last one) and
-``documents``: id, first place in the file and length of each document that begins in the sequence.
+A file's columns are ``ids`` (unsigned, of 16 bits if all ids of the tokenizer fit and of 32 if not), ``mask`` (true
+for ids, false for the padding after the last one; one bit each) and ``documents``: id, first place in the file and
+length of each document that begins in the sequence.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.end_id = Tokenizer.from_str(tokenizer), end_id
         self.tokenizer.encode_special_tokens = True
+        highest = max(end_id, *self.tokenizer.get_vocab().values())
+        self.kind = np.dtype(np.uint16 if highest < 1 << 16 else np.uint32)
         parts = json.loads(tokenizer)
         split = parts.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
@@ -58,7 +61,7 @@ class WordEncoder:
     def _forget(self) -> None:
         """Piece 0 is the end of a document."""
         self.known: dict[str, int] = {}
-        self.ids, self.stops = np.array([self.end_id], np.uint32), np.array([0, 1])
+        self.ids, self.stops = np.array([self.end_id], self.kind), np.array([0, 1])
 
     def _numbers(self, pieces: list[str]) -> np.ndarray:
         """The number of each piece; new ones are encoded."""
@@ -68,7 +71,7 @@ class WordEncoder:
             stops = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
             self.known.update(zip(new, range(len(self.stops) - 1, len(self.stops) - 1 + len(new))))
             self.stops = np.concatenate([self.stops, stops + self.stops[-1]])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, stops[-1])])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), self.kind, stops[-1])])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -123,17 +126,17 @@ def file_system(path: str) -> tuple[fs.FileSystem, str]:
 class _Writer:
     """One file, written batch by batch under a name of its own and then put in place whole."""
 
-    def __init__(self, path: str, length: int, id_type: pa.DataType):
+    def __init__(self, path: str, length: int, id_type: pa.DataType, kind: np.dtype):
         self.system, self.path = file_system(path)
         self.length, self.size = length, max(1, BATCH_TOKENS // length) * length
         self.about = pa.struct([("id", id_type), ("start", pa.int64()), ("n_tokens", pa.int64())])
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)),
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length)),
                                  ("documents", pa.list_(self.about))])
         self.system.create_dir(os.path.dirname(self.path), recursive=True)
         self.aside = f"{self.path}.{uuid.uuid4().hex}"
         self.stream = self.system.open_output_stream(self.aside)
         self.file = pa.ipc.new_file(self.stream, self.schema)
-        self.waiting, self.names = np.zeros(0, np.uint32), pa.array([], id_type)
+        self.waiting, self.names = np.zeros(0, kind), pa.array([], id_type)
         self.starts = self.counts = np.zeros(0, np.int64)
         self.written = self.n_documents = self.n_tokens = 0
 
@@ -150,8 +153,8 @@ class _Writer:
 
     def _write(self, ids: np.ndarray) -> None:
         rows = -(-len(ids) // self.length)
-        values, mask = np.zeros(rows * self.length, np.uint32), np.zeros(rows * self.length, np.uint8)
-        values[:len(ids)], mask[:len(ids)] = ids, 1
+        values, mask = np.zeros(rows * self.length, ids.dtype), np.zeros(rows * self.length, bool)
+        values[:len(ids)], mask[:len(ids)] = ids, True
         cuts = np.searchsorted(self.starts, self.written + np.arange(rows + 1) * self.length)
         begun = cuts[-1]
         about = pa.StructArray.from_arrays([self.names[:begun], pa.array(self.starts[:begun]), pa.array(self.counts[:begun])],
@@ -195,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, identity: st
         path = f"{folder.rstrip('/')}/part-{part:06d}.arrow"
         for batch in batches:
             for piece in text_slices(batch, 1, SLICE_BYTES):
-                writer = writer or _Writer(path, length, piece.column(0).type)
+                writer = writer or _Writer(path, length, piece.column(0).type, encoder.kind)
                 writer.add(piece.column(0), *encoder.encode(piece.column(1)))
         if writer:
             writer.close()
@@ -229,9 +232,10 @@ class TokenFile:
         return self._last[1]
 
     def sequence(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of one sequence, as views into the file where it is memory-mapped."""
+        """Ids and mask of one sequence; the ids are a view into the file where it is memory-mapped."""
         batch, row = self.batch(number // self.rows), number % self.rows
-        return tuple(batch.column(name).values.to_numpy()[row * self.length:(row + 1) * self.length] for name in ("ids", "mask"))
+        ids, mask = (batch.column(name).values.slice(row * self.length, self.length) for name in ("ids", "mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
     def tokens(self, start: int, count: int) -> bytes:
         """``count`` ids from place ``start`` of the file on, as little-endian unsigned 32-bit numbers."""

@@ -63,7 +63,7 @@ def test_documents_and_sequences_round_trip(spark, documents, path, plain, tmp_p
             values, mask = file.sequence(number)
             assert len(values) == len(mask) == 64 and not values.flags.owndata
             assert mask.tolist() == [1] * min(64, left) + [0] * (64 - min(64, left))
-            stream += values[mask == 1].tolist()
+            stream += values[mask].tolist()
             left -= 64
     assert stream == np.frombuffer(b"".join(r.ids for r in rows), "<u4").tolist()
 
