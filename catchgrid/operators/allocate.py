@@ -1,6 +1,6 @@
 """Allocation of each record's catch to the cells of its area.
 
-Weights are computed once per (used area, taxon) pair, never per record. The total
+Weights are computed once per simple area and taxon (``area_weights``), never per record. The total
 weight behind a record is summed over that record's rows with a window on its id
 (a record has at most a few rows), and the fan-out to cells is the last join, so
 the largest rows - records times cells - are produced by it and never shuffled.
@@ -19,18 +19,8 @@ UA = "unique_area_id"
 SIMPLE = "allocation_simple_area_id"
 
 
-def cell_weights(adjusted: DataFrame, area_cells: DataFrame, taxon_distribution: DataFrame) -> DataFrame:
-    """Weight (water area x relative abundance) of each cell of a used (area, taxon) pair."""
-    pairs = adjusted.select(UA, "taxon_key").distinct()
-    cells = pairs.join(area_cells, UA)
-    ranges = taxon_distribution.select("taxon_key", "cell_id", "relative_abundance")
-    return cells.join(ranges, ["cell_id", "taxon_key"]).select(
-        UA, "taxon_key", F.col(SIMPLE).cast("int"), "cell_id",
-        (F.col("water_area") * F.col("relative_abundance")).alias("weight"))
-
-
 def area_taxon_totals(weights: DataFrame) -> DataFrame:
-    """Total weight of each (area, taxon) pair; the per-record denominators add these up."""
+    """Total weight of each (area, taxon) pair from weights by cell or by simple area; records' totals add these up."""
     return weights.groupBy(UA, "taxon_key").agg(F.sum("weight").alias("_pair_weight"))
 
 
@@ -74,12 +64,15 @@ def allocate(adjusted: DataFrame, totals: DataFrame, weights: DataFrame, fleets:
     As written by the standard method the share is catch / total weight for every cell;
     ``weighted`` multiplies by the cell's weight so the shares add up to the catch.
     """
-    rows = pooled_rows(adjusted, totals, fleets, extra)
-    out = rows.join(weights, [UA, "taxon_key"])
+    return cell_shares(pooled_rows(adjusted, totals, fleets, extra).join(weights, [UA, "taxon_key"]), weighted, extra)
+
+
+def cell_shares(cells: DataFrame, weighted: bool, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The catch of each cell from pooled record rows repeated for their weighted cells."""
     share = F.col("catch_amount") / F.col("_record_weight")
     if weighted:
         share = F.col("catch_amount") * F.col("weight") / F.col("_record_weight")
-    return out.select(
+    return cells.select(
         UID, F.col(SIMPLE).alias("allocation_simple_id"), "cell_id", share.alias("allocated_catch"),
         "original_fishing_entity_id", *extra)
 

@@ -1,9 +1,9 @@
 """The allocation pipeline: every derived table as a lazily built, cached stage.
 
 Stages that several later stages read (catch records, resolved records, the
-final fact table and the cell weights) are cut from their lineage with a reliable checkpoint into the
-shared checkpoint folder: each is computed once per pipeline, later plans stay
-small, and a lost executor never forces the upstream stages to run again.
+final fact table and the weights of simple areas) are written to Parquet in the
+shared checkpoint folder: each is computed once per pipeline, later stages read only
+the columns they need, and a lost executor never forces the upstream stages to run again.
 """
 
 from __future__ import annotations
@@ -12,9 +12,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catchgrid.operators import allocate, areas, cells, depth, hybrid, records, resolve
+from catchgrid.operators import allocate, area_weights, areas, cells, depth, hybrid, records, resolve
+from catchgrid.operators.area_weights import AreaWeights
 from catchgrid.rules import Repairs
-from catchgrid.session import ensure_checkpoint_dir
+from catchgrid.session import ensure_checkpoint_dir, run_folder
 from catchgrid.sources.snapshot import Snapshot
 
 
@@ -37,7 +38,11 @@ class Pipeline:
         return self.snapshot.spark
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        return df.checkpoint(eager=True) if self.materialise else df
+        if not self.materialise:
+            return df
+        path = run_folder(self.spark, "stage")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ----- catch records -------------------------------------------------------------
     @cached_property
@@ -205,16 +210,33 @@ class Pipeline:
                                        self.depth_area_cells, self.simple_areas, self.snapshot.code_list)
 
     # ----- allocation ----------------------------------------------------------------
+    def weights_of(self, rows: DataFrame) -> AreaWeights:
+        """The weights behind some of the adjusted records."""
+        s = self.snapshot
+        pairs = self._shared(rows.select(*area_weights.PAIR).distinct())
+        used = cells.unique_areas(rows)
+        parts = self._shared(area_weights.area_parts(used, self.hybrid_area_members, self.depth_areas))
+        open_cells = area_weights.open_cells(self.area_cells, self.simple_areas, s.code_list)
+        return AreaWeights(pairs, parts, self._shared(area_weights.part_cells(
+            pairs, parts, open_cells, s.taxon_distribution, s.depth_row_cell)))
+
+    @cached_property
+    def weights(self) -> AreaWeights:
+        return self.weights_of(self.adjusted_records)
+
     @cached_property
     def cell_weights(self) -> DataFrame:
-        # Read twice by every allocation (pair totals, then the fan-out to cells) and
-        # by the reports, so it is written once rather than joined again each time.
-        return self._shared(allocate.cell_weights(self.adjusted_records, self.unique_area_cells,
-                                                  self.snapshot.taxon_distribution))
+        """For the reports that count cells, which read it more than once."""
+        return self._shared(self.weights.by_cell())
+
+    @cached_property
+    def area_weights(self) -> DataFrame:
+        """Weights of whole simple areas, which do for catch per zone."""
+        return self._shared(self.weights.by_area())
 
     @cached_property
     def area_taxon_totals(self) -> DataFrame:
-        return allocate.area_taxon_totals(self.cell_weights)
+        return allocate.area_taxon_totals(self.area_weights)
 
     @cached_property
     def weight_totals(self) -> DataFrame:
@@ -232,8 +254,8 @@ class Pipeline:
                    extra: tuple[str, ...] = ()) -> DataFrame:
         weighted = self.repairs.weighted if weighted is None else weighted
         fleets = self.roster_fleets if fleets is None else fleets
-        return allocate.allocate(self.adjusted_records, self.area_taxon_totals, self.cell_weights,
-                                 fleets, weighted, extra)
+        rows = allocate.pooled_rows(self.adjusted_records, self.area_taxon_totals, fleets, extra)
+        return allocate.cell_shares(self.weights.expand(rows), weighted, extra)
 
     @cached_property
     def catch_allocation(self) -> DataFrame:

@@ -219,7 +219,9 @@ def catch_allocation_one_entity(spark: SparkSession, root: str, entity_id: int |
     p = _pipeline(spark, root)
     fleet = busiest_fleet(p) if entity_id is None else entity_id
     rows = p.adjusted_records.filter(F.col("original_fishing_entity_id") == fleet)
-    out = allocate.allocate(rows, p.area_taxon_totals, p.cell_weights, None, p.repairs.weighted)
+    weights = p.weights_of(rows)
+    pooled = allocate.pooled_rows(rows, allocate.area_taxon_totals(weights.by_area()), None)
+    out = allocate.cell_shares(weights.expand(pooled), p.repairs.weighted)
     return out.select("universal_data_id", "allocation_simple_id", "cell_id", "allocated_catch")
 
 
@@ -249,7 +251,7 @@ def allocated_catch_by_cell_taxon_year(spark: SparkSession, root: str) -> DataFr
 def allocated_catch_by_eez_year(spark: SparkSession, root: str) -> DataFrame:
     """Weighted allocated catch per zone of the receiving simple area and year."""
     p = _pipeline(spark, root)
-    return reports.allocated_catch_by_eez_year(_report_rows(p), p.cell_weights, p.simple_areas)
+    return reports.allocated_catch_by_eez_year(_report_rows(p), p.area_weights, p.simple_areas)
 
 
 def allocated_catch_by_entity_year(spark: SparkSession, root: str) -> DataFrame:
@@ -267,7 +269,7 @@ def allocated_catch_by_taxon_year(spark: SparkSession, root: str) -> DataFrame:
 def foreign_zone_catch_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each fleet's allocated catch taken outside its home zones."""
     p = _pipeline(spark, root)
-    return reports.foreign_zone_catch_share(_report_rows(p), p.cell_weights, p.simple_areas,
+    return reports.foreign_zone_catch_share(_report_rows(p), p.area_weights, p.simple_areas,
                                             p.snapshot.eez_zone)
 
 
@@ -330,7 +332,7 @@ def eez_catch_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def _catch_by_zone(p: Pipeline, keys: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
     rows = allocate.pooled_rows(p.adjusted_records, p.area_taxon_totals, p.roster_fleets, ("year", *extra))
-    return zone_reports.catch_by_zone(rows, p.cell_weights, p.simple_areas, (*keys, *extra))
+    return zone_reports.catch_by_zone(rows, p.area_weights, p.simple_areas, (*keys, *extra))
 
 
 def zone_ecosystem_indicators(spark: SparkSession, root: str) -> DataFrame:
