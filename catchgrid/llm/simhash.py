@@ -173,12 +173,16 @@ def near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text
 
 def drop_near_duplicates(docs: DataFrame, identity: str = "doc_id", text: str = "text", shingle: int = 3,
                          most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the largest id.
+    """``docs`` with one document of each group of near-duplicates, the longest; of equally long ones that with the largest id.
 
-    ``drop_shared_lines`` leaves a shared line in the document with the largest id that holds it, so the line
-    stays here too when its other holders are near-duplicates. Of rows with the same id and text, one stays. A
-    null id ranks below every other id.
+    ``drop_shared_lines`` leaves a shared line in one document alone. Among near-duplicates that document is longer
+    than those that lost the line or never had it, so the line stays here too. Of rows with the same id and text, one
+    stays. A null id ranks below every other id.
     """
     key = "near-duplicate key"
-    keepers = near_duplicates(docs, identity, text, shingle, most_bits).select(F.col("keeper").alias(key)).distinct()
-    return docs.withColumn(key, row_key(identity, text)).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    keyed = docs.withColumn(key, row_key(identity, text))
+    sizes = keyed.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).alias("size")).distinct()
+    groups = near_duplicates(docs, identity, text, shingle, most_bits).select("id", "key", F.col("keeper").alias("group"))
+    keepers = groups.join(sizes, "key").groupBy("group").agg(F.max(F.struct("size", "id", "key")).alias("best")).select(
+        F.col("best.key").alias(key))
+    return keyed.join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -24,3 +24,12 @@ def test_shared_lines_survive_near_dedup_once(spark, documents, small_root):
     kept = [r.text.split("\n") for r in corpus_pipeline.keep_one_of_each(spark, docs, small_root).collect()]
     assert len(kept) == len(texts) - len(lines)
     assert [sum(text.count(line) for text in kept) for line in lines] == [1, 1, 1]
+
+
+def test_the_last_holder_of_a_line_outlives_a_later_near_copy_without_it(spark, documents, small_root):
+    line = "This line is long enough to count as a shared one"
+    body = "\n".join(f"{n * n} own words" for n in range(2000))
+    texts = [*(f"{line}\n" + " ".join(f"x{k}y{n}" for n in range(50)) for k in range(4)), f"{body}\n{line}", body]
+    docs = corpus_pipeline.drop_common_lines(spark, documents(texts), small_root)
+    kept = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each(spark, docs, small_root).collect()}
+    assert set(kept) == {0, 1, 2, 3, 4} and [i for i, text in kept.items() if line in text] == [4]
