@@ -119,12 +119,15 @@ def _finished_fleets(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.schema("original_fishing_entity_id INT, n_rows LONG, attempt STRING").parquet(finished)
 
 
-def export_entity_allocations(allocation: DataFrame, output_root: str) -> DataFrame:
+def export_entity_allocations(allocation: DataFrame, output_root: str, fleets: DataFrame | None = None) -> DataFrame:
     """Store each fleet's allocation rows as CSV in its own folder, skipping finished fleets.
 
     All unfinished fleets are written by one job, partitioned by fleet (folder
     ``original_fishing_entity_id=<id>``); after the job commits, the fleets and their
-    stored row counts are appended to the list of finished fleets.
+    stored row counts are appended to the list of finished fleets. With ``fleets``, the
+    whole roster that ``allocation`` was made for, fleets without rows are listed as well.
+
+    Returns the finished fleets that have rows.
     """
     spark = allocation.sparkSession
     root = _join(output_root, "allocations")
@@ -138,12 +141,15 @@ def export_entity_allocations(allocation: DataFrame, output_root: str) -> DataFr
     if path_exists(spark, _join(target, "_SUCCESS")):
         stored = _read_allocation_folder(spark, target)
         counts = stored.groupBy("original_fishing_entity_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        if fleets is not None:
+            counts = fleets.select("original_fishing_entity_id").distinct().join(
+                counts, "original_fishing_entity_id", "left").fillna(0, ["n_rows"])
         counts.withColumn("attempt", F.lit(attempt)).coalesce(1).write.mode("append").parquet(
             _join(root, "_finished"))
     done = _finished_fleets(spark, root)
     if done is None:
         return spark.createDataFrame([], "original_fishing_entity_id INT, n_rows LONG, written BOOLEAN")
-    return done.select(F.col("original_fishing_entity_id").cast("int"), "n_rows",
+    return done.filter(F.col("n_rows") > 0).select(F.col("original_fishing_entity_id").cast("int"), "n_rows",
                        (F.col("attempt") == attempt).alias("written"))
 
 
@@ -190,9 +196,9 @@ def _allocate_from_stored(pipeline: Pipeline, output_root: str) -> DataFrame:
     export_support_tables(pipeline, output_root)
     finished, fleets = _finished_fleets(spark, _join(output_root, "allocations")), pipeline.roster_fleets
     if finished is not None:
-        fleets = fleets.join(finished, fleets[fleets.columns[0]] == finished["original_fishing_entity_id"], "left_anti")
+        fleets = fleets.join(finished, "original_fishing_entity_id", "left_anti")
     if fleets.limit(1).count():
-        export_entity_allocations(allocation_result(pipeline.allocation(fleets=fleets)), output_root)
+        export_entity_allocations(allocation_result(pipeline.allocation(fleets=fleets)), output_root, fleets)
     return stored_allocations(spark, output_root)
 
 
@@ -237,10 +243,11 @@ def versioned_release_run(spark: SparkSession, snapshot_root: str, output_root:
 
 
 def load_results_to_database(pipeline: Pipeline, output_root: str, url: str,
-                             properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Append the support tables and every stored fleet result to database tables.
+                             properties: Mapping[str, str] | None = None, load: str | None = None) -> DataFrame:
+    """Append the support tables and every stored fleet result to database tables, once.
 
-    The simple-area table is stored with its activity flag named ``is_active``.
+    ``load`` names the load, by default after the output folder; a load that is in the database's ledger
+    appends nothing again. The simple-area table is stored with its activity flag named ``is_active``.
     """
     from catchgrid.sources.jdbc import load_results
 
@@ -252,7 +259,7 @@ def load_results_to_database(pipeline: Pipeline, output_root: str, url: str,
         "allocation_data": pipeline.adjusted_records,
         "allocation_result": stored_allocations(spark, output_root),
     }
-    return load_results(spark, url, tables, properties)
+    return load_results(spark, url, tables, load or output_root.rstrip("/").split("/")[-1], properties)
 
 
 def committed(spark: SparkSession, output_root: str, name: str) -> dict | None:

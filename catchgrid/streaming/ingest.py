@@ -9,17 +9,21 @@ loses nor repeats rows, whatever the order or grouping of the arriving files.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.operators import records
+from catchgrid.operators import allocate, records
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
 from catchgrid.schemas import CATCH_RECORD_COLUMNS, CATCH_RECORD_SCHEMA, INPUT_SCHEMAS
 from catchgrid.sinks.tables import path_exists, read_committed, write_committed
 from catchgrid.sources.snapshot import Snapshot, read_table
 
+PARTS = "number LONG, folder STRING, arrived STRING, whole BOOLEAN"
+
 
 def _join(*parts: str) -> str:
     return "/".join(p.rstrip("/") for p in parts)
@@ -76,45 +80,84 @@ def gridded_feed_stream_ingest(spark: SparkSession, source: str, lookup_root: st
 
 
 def allocation_stream_refresh(spark: SparkSession, main_source: str, gridded_source: str,
-                              lookup_root: str, output_root: str) -> DataFrame:
+                              lookup_root: str, output_root: str, most_parts: int = 20) -> DataFrame:
     """Keep the weighted allocation current as catch files arrive.
 
-    New files of both feeds are first appended, exactly once, to raw copies under
-    ``output_root``. New records can change other records' results (hybrid contexts,
-    the shared depth ratchet and the pooled weights), so the allocation is then
-    recomputed from the raw copies and published as a new committed version; the
-    latest complete version is the current result and older ones are never read.
+    New files of both feeds are first appended, exactly once, to raw copies under ``output_root``. If there are none,
+    the stored result is returned as it is. New records can change other records' results (hybrid contexts, the
+    shared depth ratchet, the pooled weights), but only those of their own taxon. So the allocation is computed again
+    for the taxa whose catch records differ from those of their last refresh, and stored as a new part; the latest
+    complete part of a taxon is its current result. Beyond ``most_parts`` parts all taxa are gathered in a new one.
     """
-    raw_main = _join(output_root, "raw", "reconstructed_catch")
-    raw_grid = _join(output_root, "raw", "gridded_catch")
-    _run(feed_stream(spark, main_source, "reconstructed_catch"), raw_main,
-         _join(output_root, "_checkpoints", "reconstructed_catch"))
-    _run(feed_stream(spark, gridded_source, "gridded_catch"), raw_grid,
-         _join(output_root, "_checkpoints", "gridded_catch"))
-
-    snapshot = Snapshot.read(spark, lookup_root)
-    snapshot.tables["reconstructed_catch"] = spark.read.schema(INPUT_SCHEMAS["reconstructed_catch"]).parquet(raw_main)
-    snapshot.tables["gridded_catch"] = spark.read.schema(INPUT_SCHEMAS["gridded_catch"]).parquet(raw_grid)
-    result = Pipeline(snapshot, Repairs(weighted=True)).catch_allocation
-
-    versions = _join(output_root, "_versions")
-    number = 1
-    if path_exists(spark, versions):
-        latest = spark.read.parquet(versions).agg(F.max("version")).collect()[0][0]
-        number = (latest or 0) + 1
-    folder = _join(output_root, "result", f"version-{number:09d}-{uuid.uuid4().hex}")
-    write_committed(result, folder)
-    spark.createDataFrame([(number, folder)], "version LONG, folder STRING").coalesce(1).write.mode(
-        "append").parquet(versions)
+    feeds = {"reconstructed_catch": main_source, "gridded_catch": gridded_source}
+    snapshot, files = Snapshot.read(spark, lookup_root), []
+    for name, source in feeds.items():
+        raw = _join(output_root, "raw", name)
+        _run(feed_stream(spark, source, name), raw, _join(output_root, "_checkpoints", name))
+        snapshot.tables[name] = spark.read.schema(INPUT_SCHEMAS[name]).parquet(raw)
+        files += snapshot.tables[name].inputFiles()
+    arrived = sha256("\n".join(sorted(files)).encode()).hexdigest()
+    parts = _parts(spark, output_root)
+    if not parts or parts[-1]["arrived"] != arrived:
+        _refresh(Pipeline(snapshot, Repairs(weighted=True)), output_root, parts, arrived, most_parts)
     return current_allocation(spark, output_root)
 
 
+def _parts(spark: SparkSession, output_root: str) -> list[Row]:
+    """(number, folder, arrived) of the complete refreshes since all taxa were last gathered, in order."""
+    path = _join(output_root, "_parts")
+    rows = spark.read.schema(PARTS).parquet(path).orderBy("number").collect() if path_exists(spark, path) else []
+    first = max((i for i, row in enumerate(rows) if row["whole"]), default=0)
+    return rows[first:]
+
+
+def _latest_taxa(spark: SparkSession, parts: list[Row]) -> DataFrame:
+    """(taxon_key, n_records, digest, number) of each taxon's latest part."""
+    states = [read_committed(spark, _join(x["folder"], "taxa")).withColumn("number", F.lit(x["number"])) for x in parts]
+    stacked = reduce(DataFrame.unionByName, states)
+    latest = F.max(F.struct("number", "n_records", "digest"))
+    return stacked.groupBy("taxon_key").agg(latest.alias("latest")).select("taxon_key", "latest.*")
+
+
+def _refresh(pipeline: Pipeline, output_root: str, parts: list[Row], arrived: str, most_parts: int) -> None:
+    """Store the allocation of the taxa whose records have changed since the latest parts."""
+    spark, records = pipeline.spark, pipeline.shared_catch_records
+    taxa = records.groupBy("taxon_key").agg(F.count(F.lit(1)).alias("n_records"),
+                                            F.bit_xor(F.xxhash64(*records.columns)).alias("digest"))
+    number, changed, whole = (parts[-1]["number"] + 1 if parts else 1), taxa, not parts
+    if parts:
+        known = _latest_taxa(spark, parts).select(F.col("taxon_key").alias("_taxon"), F.col("n_records").alias("_n"),
+                                                  F.col("digest").alias("_digest"))
+        same = F.col("taxon_key").eqNullSafe(F.col("_taxon")) & (F.col("n_records") == F.col("_n")) & (F.col("digest") == F.col("_digest"))
+        changed = taxa.join(known, same, "left_anti")
+    folder = _join(output_root, "result", f"part-{number:09d}-{uuid.uuid4().hex}")
+    write_committed(changed, _join(folder, "taxa"))
+    touched = read_committed(spark, _join(folder, "taxa")).select(F.col("taxon_key").alias("_taxon"))
+    pipeline.__dict__["shared_catch_records"] = records.join(
+        touched, F.col("taxon_key").eqNullSafe(F.col("_taxon")), "left_semi")
+    pooled = allocate.pooled_rows(pipeline.adjusted_records, pipeline.area_taxon_totals, pipeline.roster_fleets)
+    result = allocate.cell_shares(pipeline.weights.expand(pooled), True, ("taxon_key",))
+    if len(parts) >= most_parts:
+        kept = _stored_rows(spark, parts).join(touched, F.col("taxon_key").eqNullSafe(F.col("_taxon")), "left_anti")
+        result, whole = result.unionByName(kept), True
+        folder = _join(output_root, "result", f"part-{number:09d}-{uuid.uuid4().hex}")
+        write_committed(taxa, _join(folder, "taxa"))
+    write_committed(result, _join(folder, "rows"))
+    spark.createDataFrame([(number, folder, arrived, whole)], PARTS).coalesce(1).write.mode("append").parquet(
+        _join(output_root, "_parts"))
+
+
+def _stored_rows(spark: SparkSession, parts: list[Row]) -> DataFrame:
+    """The current rows of all taxa, each from its latest part."""
+    latest = _latest_taxa(spark, parts).select(F.col("taxon_key").alias("_taxon"), F.col("number").alias("_number"))
+    rows = [read_committed(spark, _join(x["folder"], "rows")).join(
+        latest.filter(F.col("_number") == x["number"]), F.col("taxon_key").eqNullSafe(F.col("_taxon")), "left_semi") for x in parts]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def current_allocation(spark: SparkSession, output_root: str) -> DataFrame:
-    """The latest complete version of the refreshed allocation."""
-    versions = spark.read.parquet(_join(output_root, "_versions")).orderBy(F.desc("version")).collect()
-    for row in versions:
-        try:
-            return read_committed(spark, row["folder"])
-        except FileNotFoundError:
-            continue
-    raise FileNotFoundError(f"no complete allocation under {output_root}")
+    """The refreshed allocation as it stands."""
+    parts = _parts(spark, output_root)
+    if not parts:
+        raise FileNotFoundError(f"no complete allocation under {output_root}")
+    return allocate.allocation_result(_stored_rows(spark, parts))

@@ -14,7 +14,7 @@ from catchgrid.plans import jobs, queries
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.schemas import INPUT_SCHEMAS, INPUT_TABLES
 from catchgrid.sinks.tables import commit_record, read_committed, write_once
-from catchgrid.sources.snapshot import input_health_check, scan_snapshot
+from catchgrid.sources.snapshot import Snapshot, input_health_check, scan_snapshot
 from catchgrid.streaming import ingest
 from support import rows_of_spark, same_rows
 
@@ -115,10 +115,9 @@ def test_allocate_job_reads_the_stored_setup_and_finished_fleets(spark, small_ro
     assert first.count() == want.count() > 0
     assert same_rows(rows_of_spark(first), rows_of_spark(want.select(*first.columns))) == ([], [])
     finished = {r[0] for r in first.select("original_fishing_entity_id").distinct().collect()}
-    allocated = []
-    monkeypatch.setattr(jobs, "export_entity_allocations", lambda rows, root: allocated.append(rows))
+    assert finished < {r[0] for r in Pipeline.open(spark, small_root).roster_fleets.collect()}  # some have no rows
+    monkeypatch.setattr(Pipeline, "allocation", lambda *_, **__: 1 / 0)
     assert jobs.allocate_all_entities(spark, small_root, folder).count() == first.count()
-    assert not any(rows.where(F.col("original_fishing_entity_id").isin(*finished)).count() for rows in allocated)
     assert not any(r.built for r in jobs.setup_derived_tables(spark, small_root, f"{folder}/derived").collect())
 
 
@@ -175,3 +174,30 @@ def test_streamed_feed_equals_the_batch_records(spark, small_root, folder):
     batch = Pipeline.open(spark, small_root).main_catch_records
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_refresh_computes_only_the_taxa_that_new_files_touch(spark, small_root, folder, monkeypatch):
+    """Records of two taxa arrive late. Nothing is computed without new files, and gathered parts hold every taxon."""
+    feed = spark.read.parquet(f"{small_root}/reconstructed_catch.parquet")
+    # Ids above all others, so that the late records leave the ids of repeated rows as they are.
+    late = feed.where("year = 2000").dropDuplicates(["id"]).orderBy("id").limit(200).withColumn("id", F.col("id") + 10**9)
+    late = late.join(late.select("taxon_key").distinct().orderBy("taxon_key").limit(2), "taxon_key", "left_semi").select(*feed.columns)
+    feed.write.parquet(f"{folder}/main")
+    args = (spark, f"{folder}/main", f"{small_root}/gridded_catch.parquet*", small_root, f"{folder}/out")
+    first = ingest.allocation_stream_refresh(*args).count()
+    with monkeypatch.context() as patched:
+        patched.setattr(ingest, "_refresh", lambda *_: 1 / 0)
+        assert ingest.allocation_stream_refresh(*args).count() == first > 0
+
+    late.write.mode("append").parquet(f"{folder}/main")
+    refreshed = ingest.allocation_stream_refresh(*args)
+    snapshot = Snapshot.read(spark, small_root)
+    snapshot.tables["reconstructed_catch"] = spark.read.schema(feed.schema).parquet(f"{folder}/main")
+    want = rows_of_spark(Pipeline(snapshot).catch_allocation_weighted)
+    assert len(want) > first and same_rows(rows_of_spark(refreshed), want) == ([], [])
+    parts = ingest._parts(spark, f"{folder}/out")
+    assert len(parts) == 2 and 1 <= read_committed(spark, f"{parts[1].folder}/taxa").count() <= 2
+
+    late.withColumn("id", F.col("id") + 10**9).limit(1).write.mode("append").parquet(f"{folder}/main")
+    gathered = ingest.allocation_stream_refresh(*args, most_parts=2)
+    assert len(ingest._parts(spark, f"{folder}/out")) == 1 and gathered.count() >= len(want)
