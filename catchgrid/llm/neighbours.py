@@ -87,12 +87,18 @@ class ProjectionIndex:
         return near
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Where the ``k`` largest scores are, the largest first, ties by id."""
-    if len(ids) > k:
-        few = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        return few[np.lexsort((ids[few], -scores[few]))[:k]]
-    return np.lexsort((ids, -scores))
+def _best(ids: np.ndarray, vectors: np.ndarray, near: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the ``k`` best vectors of ``near``, the best first, ties by id.
+
+    A matrix product can give equal vectors scores that differ in the last digits. It only chooses the finalists,
+    with room for such differences; their products are then added up row by row, in the same order for each.
+    """
+    if len(near) > k:
+        rough = vectors[near] @ query
+        near = near[rough >= np.partition(rough, -k)[-k] - 1e-9 * np.abs(rough).max()]
+    scores = (vectors[near] * query).sum(axis=1)
+    best = np.lexsort((ids[near], -scores))[:k]
+    return ids[near][best], scores[best]
 
 
 def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
@@ -105,10 +111,8 @@ def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             part = queries[start:start + 256]
             for query_id, query, windows in zip(query_ids[start:], part, index.windows(part).swapaxes(0, 1)):
                 near = index.candidates(windows, k + 1)
-                near = near[ids[near] != query_id]
-                scores = index.vectors[near] @ query
-                best = _best(ids[near], scores, k)
-                found.append((np.full(len(best), query_id), ids[near][best], scores[best]))
+                best, scores = _best(ids, index.vectors, near[ids[near] != query_id], query, k)
+                found.append((np.full(len(best), query_id), best, scores))
         out = [np.concatenate(x) for x in zip(*found)]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), out)))
 
@@ -123,6 +127,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, identity: str = "
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor does a row with a null
     id. A query isn't its own neighbour; ties go to the smaller id. Vectors only meet those of their length.
+    Of query rows that share an id, the one with the smallest vector counts. Repeated rows of ``vectors`` are all listed.
     """
     def valid(df: DataFrame) -> DataFrame:
         rows = df.select(F.col(f"`{identity}`").cast("long").alias("id"),
@@ -130,7 +135,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, identity: str = "
         finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
         return rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
-    vectors, queries = valid(vectors), valid(queries)
+    vectors, queries = valid(vectors), valid(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     sizes = [1 + df.count() // BLOCK for df in (vectors, queries)]
 
     def dealt(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:

@@ -120,7 +120,8 @@ URL_RULES = {
 
 def url_filter(spark: SparkSession, root: str) -> DataFrame:
     """Whether to allow or block each page, by rules for hosts and paths and by what they imply for others."""
-    return judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES)
+    return judge_urls(table(spark, root, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "url")
 
 
 def token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

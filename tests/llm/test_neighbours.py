@@ -39,3 +39,14 @@ def test_few_and_odd_vectors(spark):
     found = nearest_neighbours(vectors, vectors.where("vec_id in (0, 3, 4, 8)"), k=20).orderBy("rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 9, -1.0)]
     assert nearest_neighbours(vectors.limit(0), vectors).count() == 0
+
+
+def test_equal_vectors_and_repeated_queries(spark):
+    """Equal vectors tie to the last digit, wherever they lie, and a repeated query is answered once."""
+    rng = np.random.default_rng(2)
+    vector = [float(x) for x in rng.normal(size=33)]
+    rows = [(i, vector if i % 3 else [float(x) for x in rng.normal(size=33) / 9]) for i in range(100)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = spark.createDataFrame([rows[1], rows[1]], vectors.schema)
+    found = nearest_neighbours(vectors, queries, k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in range(2, 100) if i % 3][:20] and len({r.score for r in found}) == 1
