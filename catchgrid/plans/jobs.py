@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from catchgrid.operators.allocate import allocation_result
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
+from catchgrid.sinks.buckets import write_bucketed
 from catchgrid.sinks.tables import (
     commit_record, path_exists, read_committed, write_committed, write_once,
 )
@@ -42,6 +43,17 @@ DERIVED_TABLES = (
     ("unique_area_cells", ("unique_area_cells",), ()),
 )
 
+# Derived tables that are joined again and again: (name, bucket columns, number of buckets).
+BUCKETED_TABLES = (
+    ("simple_area_cells", ("allocation_simple_area_id",), 75),
+    ("hybrid_area_members", ("contains_simple_area_id",), 75),
+    ("depth_coverage", ("allocation_simple_area_id", "taxon_key"), 50),
+    ("depth_areas", ("allocation_simple_area_id", "taxon_key"), 50),
+    ("depth_eligible_records", ("universal_data_id", "taxon_key"), 25),
+    ("adjusted_records", ("unique_area_id", "original_fishing_entity_id"), 10),
+    ("unique_area_cells", ("unique_area_id", "cell_id"), 10),
+)
+
 SUPPORT_TABLES = ("area_cell_assignment", "simple_areas", "ocean_cell", "adjusted_records")
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 AREA_VIEW_OPTIONS = {"header": "false", "mode": "FAILFAST"}
@@ -85,6 +97,22 @@ def _store_derived(pipeline: Pipeline, output_root: str) -> DataFrame:
     return spark.createDataFrame(report, "table_name STRING, row_count LONG, built BOOLEAN")
 
 
+def bucketed_derived_tables(pipeline: Pipeline, output_root: str) -> DataFrame:
+    """Store the derived tables that are joined most in buckets by their join keys, and report how even they are.
+
+    Read them with ``sinks.buckets.read_bucketed``. A complete table is left as it is. Returns (table_name,
+    bucket_columns, n_buckets, row_count, largest_key_rows, largest_bucket_rows).
+    """
+    report = []
+    for name, keys, buckets in BUCKETED_TABLES:
+        root = _join(output_root, name)
+        record = commit_record(pipeline.spark, root) or write_bucketed(
+            pipeline.stored(getattr(pipeline, name)), root, keys, buckets)
+        report.append((name, list(keys), buckets, record["row_count"], record["largest_key_rows"], record["largest_bucket_rows"]))
+    return pipeline.spark.createDataFrame(report, "table_name STRING, bucket_columns ARRAY<STRING>, n_buckets INT, "
+                                                  "row_count LONG, largest_key_rows LONG, largest_bucket_rows LONG")
+
+
 def open_derived(spark: SparkSession, snapshot_root: str, derived_root: str, repairs: Repairs = Repairs()) -> Pipeline:
     """A pipeline whose derived tables are those that a finished setup stored under ``derived_root``."""
     pipeline = Pipeline.open(spark, snapshot_root, repairs)

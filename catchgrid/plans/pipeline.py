@@ -38,8 +38,10 @@ class Pipeline:
         return self.snapshot.spark
 
     def _shared(self, df: DataFrame) -> DataFrame:
-        if not self.materialise:
-            return df
+        return self.stored(df) if self.materialise else df
+
+    def stored(self, df: DataFrame) -> DataFrame:
+        """``df`` written once to the shared folder and read back."""
         path = run_folder(self.spark, "stage")
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

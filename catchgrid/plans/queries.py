@@ -460,6 +460,11 @@ def setup_derived_tables(spark: SparkSession, root: str, output_root: str | None
     return jobs.setup_derived_tables(spark, root, output_root or run_folder(spark, "setup"))
 
 
+def bucketed_derived_tables(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Store seven derived tables in buckets by join key; rows, largest key and fullest bucket of each."""
+    return jobs.bucketed_derived_tables(_pipeline(spark, root), output_root or run_folder(spark, "bucketed"))
+
+
 def export_support_tables(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """CSV exports of the allocation support tables."""
     return jobs.export_support_tables(_pipeline(spark, root), output_root or run_folder(spark, "support"))
