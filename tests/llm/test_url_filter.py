@@ -59,3 +59,19 @@ def test_deep_rules_leave_their_neighbours(pages):
     urls = ["http://site.org/a/b/c/bad/x", "http://site.org/a/b/c/good/x"]
     found = judge_urls(pages(urls), {"site.org/a/b/c/bad/": "block"}).orderBy("page_id").collect()
     assert [r.verdict for r in found] == ["block", "allow"]
+
+
+def test_branches_follow_the_labelled_ones_they_resemble(pages):
+    """/de and /it are built like /es, whose pages are blocked; /music is built like /news, whose pages aren't."""
+    rules = {"site.net/es/": "block", "site.net/news/": "allow"}
+    urls = [f"http://site.net/es/{i}" for i in range(50)] + [f"http://site.net/news/{i}/photos" for i in range(50)]
+    new = {"http://site.net/de/1": "block", "http://site.net/it/2.html": "block", "http://site.net/music/7/photos": "allow",
+           "http://site.net/": "allow", "http://site.net/help/contact": "allow", "http://other.net/de/1": "allow"}
+    found = judge_urls(pages(urls + list(new)), rules).where("rule is null").collect()
+    assert {r.url: r.verdict for r in found} == new
+
+
+def test_very_long_paths(pages):
+    long = "http://site.net/es" + "/a" * 3000
+    found = judge_urls(pages([long, long.replace("/es", "/de"), None]), {"site.net/es/": "block"}).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "allow", "allow"]
