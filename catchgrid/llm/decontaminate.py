@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from catchgrid.llm.batches import PLAIN_WORDS, attach, raw_texts
+from catchgrid.llm.batches import PLAIN_WORDS, attach, raw_texts, stored
 
 BLOCK_BYTES = 1 << 20  # benchmark text in one automaton; a larger benchmark takes several, one after another
 _WORD = re.compile(rb"[^ ]+")
@@ -37,14 +40,15 @@ class ItemAutomaton:
     whole: dict[int, tuple[int, set]] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, items: list[tuple[object, list[bytes]]], window: int) -> ItemAutomaton:
+    def of(cls, items: list[tuple[list, list[bytes]]], window: int) -> ItemAutomaton:
+        """The automaton of (ids, words): a text and the ids of the items that consist of it."""
         made = cls(window)
         for _, words in items:
             last = 0
             for word in words:
                 last = made._extend(last, word)
-        for item, words in items:
-            made._mark(item, words)
+        for ids, words in items:
+            made._mark(ids, words)
         order = sorted(range(len(made.link)), key=made.length.__getitem__)
         made.alert = [float("inf")] * len(order)
         for state in order[1:]:
@@ -86,14 +90,14 @@ class ItemAutomaton:
             state = self.link[state]
         return state
 
-    def _mark(self, item: object, words: list[bytes]) -> None:
+    def _mark(self, ids: list, words: list[bytes]) -> None:
         state = 0
         for n, word in enumerate(words, 1):
             state = self.steps[state][word]
             if n >= self.window:
-                self.windows.setdefault(self._window_state(state), set()).add(item)
+                self.windows.setdefault(self._window_state(state), set()).update(ids)
         if 0 < len(words) < self.window:
-            self.whole.setdefault(state, (len(words), set()))[1].add(item)
+            self.whole.setdefault(state, (len(words), set()))[1].update(ids)
 
     def matches(self, words: list[bytes]) -> tuple[list[list[int]], set]:
         """Merged intervals of words inside items' windows, and the items whose windows occur."""
@@ -131,6 +135,26 @@ class ItemAutomaton:
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())]))
 
 
+def _search(automaton: Broadcast) -> Callable[..., list[pa.Array]]:
+    """A function of texts and what is known of them: number of words, passages and items."""
+    def search(texts: pa.Array, passages: pa.Array, items: pa.Array) -> list[pa.Array]:
+        counts, all_spans, all_items = [], [], []
+        for raw, before, known in zip(raw_texts(texts), passages.to_pylist(), items.to_pylist()):
+            found = plain_words(raw)
+            spans, named = automaton.value.matches(found)
+            merged = []
+            for start, stop in sorted([*map(tuple, spans), *((x["start"], x["stop"]) for x in before or ())]):
+                if merged and start <= merged[-1]["stop"]:
+                    merged[-1]["stop"] = max(stop, merged[-1]["stop"])
+                else:
+                    merged.append({"start": start, "stop": stop})
+            counts.append(len(found))
+            all_spans.append(merged)
+            all_items.append(sorted({*named, *(known or ())} - {None}))
+        return [pa.array(counts, pa.int64()), pa.array(all_spans, passages.type), pa.array(all_items, items.type)]
+    return search
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
                        item_text: str = "text", window: int = 10) -> DataFrame:
     """``docs`` with n_words, passages and items: the words inside benchmark windows and whose they are.
@@ -139,39 +163,41 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     consecutive words of an item are a window; a shorter item is one window. ``passages`` holds maximal
     intervals of words; ``items`` the different ids of items with windows in the document.
 
+    Equal item texts are searched for once. A large benchmark is cut into blocks. Each block's automaton is
+    built, sent out and given up before the next one; what it finds is stored, which is little beside the texts.
+
     Null texts have no words and items without words are passed over. Items with a null id mark passages
     but are not listed; items that share an id are listed once.
     """
-    words = benchmark.select(F.col(f"`{item}`").alias("item"), F.col(f"`{item_text}`").alias("text"))
-    size = words.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // BLOCK_BYTES
     kind = T.ArrayType(benchmark.schema[item].dataType)
     result = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("passages", SPANS),
                            T.StructField("items", kind)])
-    docs = docs.withColumns({"passages": F.lit(None).cast(SPANS), "items": F.lit(None).cast(kind)})
-    for block in range(blocks):
-        rows = words.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(
-            ItemAutomaton.of([(r.item, plain_words((r.text or "").encode())) for r in rows], window))
-
-        def search(texts: pa.Array, passages: pa.Array, items: pa.Array, automaton=automaton) -> list[pa.Array]:
-            counts, all_spans, all_items = [], [], []
-            for raw, before, known in zip(raw_texts(texts), passages.to_pylist(), items.to_pylist()):
-                found = plain_words(raw)
-                spans, named = automaton.value.matches(found)
-                merged = []
-                for start, stop in sorted([*map(tuple, spans), *((x["start"], x["stop"]) for x in before or ())]):
-                    if merged and start <= merged[-1]["stop"]:
-                        merged[-1]["stop"] = max(stop, merged[-1]["stop"])
-                    else:
-                        merged.append({"start": start, "stop": stop})
-                counts.append(len(found))
-                all_spans.append(merged)
-                all_items.append(sorted({*named, *(known or ())} - {None}))
-            return [pa.array(counts, pa.int64()), pa.array(all_spans, passages.type), pa.array(all_items, items.type)]
-
-        docs = attach(docs, [F.col(f"`{text}`"), F.col("passages"), F.col("items")], result, search)
-    return docs
+    texts = stored(benchmark.where(F.col(f"`{item_text}`").isNotNull()).groupBy(F.col(f"`{item_text}`").alias("text")).agg(
+        F.collect_set(F.col(f"`{item}`")).alias("ids")), "benchmark-texts")
+    blocks = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+
+    def automaton(block: int) -> Broadcast:
+        rows = texts.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        return docs.sparkSession.sparkContext.broadcast(
+            ItemAutomaton.of([(r.ids, plain_words(r.text.encode())) for r in rows], window))
+
+    nothing = {"passages": F.lit(None).cast(SPANS), "items": F.lit(None).cast(kind)}
+    digest, earlier = F.md5(F.col(f"`{text}`")), []
+    for block in range(blocks - 1):
+        sent = automaton(block)
+        found = attach(docs.select(digest.alias("digest"), F.col(f"`{text}`").alias("text")).withColumns(nothing),
+                       [F.col("text"), F.col("passages"), F.col("items")], result, _search(sent), drop=("text",))
+        earlier.append(stored(found.where(F.size("passages") > 0).select("digest", "passages", "items"), "benchmark-passages"))
+        sent.destroy()
+    known = docs.withColumns(nothing)
+    if earlier:
+        found = reduce(DataFrame.union, earlier).groupBy(F.col("digest").alias("text digest")).agg(
+            F.array_distinct(F.flatten(F.collect_set("passages"))).alias("found passages"),
+            F.array_distinct(F.flatten(F.collect_set("items"))).alias("found items"))
+        known = docs.withColumn("text digest", digest).join(found, "text digest", "left").withColumns(
+            {"passages": F.col("found passages"), "items": F.col("found items")})
+    return attach(known, [F.col(f"`{text}`"), F.col("passages"), F.col("items")], result, _search(automaton(blocks - 1)),
+                  drop=("text digest", "found passages", "found items"))
 
 
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = 10,

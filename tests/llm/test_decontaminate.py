@@ -50,7 +50,7 @@ def test_random_texts_in_one_and_many_blocks(spark, documents, monkeypatch):
     texts = [None, "", "A-b, C!", *random_texts(pick, 150, 80)]
     items = list(enumerate([None, "", "?!", *random_texts(pick, 30, 12), "a b c a", "B C"])) + [(None, "c c c"), (3, "a É a É")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for block in (1 << 20, 100):
+    for block in (1 << 20, 200):
         monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
         assert found(benchmark_passages(documents(texts), benchmark, window=5)) == plainly(texts, items, 5)
 
@@ -64,6 +64,18 @@ def test_real_texts(spark, small_root, sample):
     assert any(hit for _, hit, _ in want)
 
 
+def test_copies_of_an_item_are_searched_for_once(spark, documents, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 60)
+    items = [(i, "a b c d e") for i in range(500)] + [(500, "f g h"), (None, "i j k l m n")]
+    texts = ["x a b c d e y", "x a b c d e y", "f g h i j k l m", "z"]
+    built = []
+    of = decontaminate.ItemAutomaton.of
+    monkeypatch.setattr(decontaminate.ItemAutomaton, "of", lambda items, window: built.append(len(items)) or of(items, window))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    assert found(benchmark_passages(documents(texts), benchmark, window=5)) == plainly(texts, items, 5)
+    assert sum(built) == 3
+
+
 def test_passages_are_cut_out(spark, documents):
     item = "one two three four five six seven eight nine ten eleven"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
