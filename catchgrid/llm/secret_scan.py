@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,27 +20,68 @@ LEAST_VALUE = 8      # characters of an assigned value
 LEAST_RATIO = 12.0   # log-likelihood ratio from which a string counts as random
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], neutral: int = 0) -> Column:
+    """Each value of an array combined with all before it: a running sum, maximum or minimum.
+
+    Every step combines values twice as far apart as the last one, so that long arrays take few passes.
+    """
+    count = F.greatest(F.size(values), F.lit(1))
+
+    def step(so_far: Column, power: Column) -> Column:
+        reach = F.least(F.pow(F.lit(2), power).cast("int"), F.size(so_far))
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(neutral), reach), so_far), F.lit(1), F.size(so_far))
+        return F.zip_with(so_far, earlier, combine)
+
+    return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(count)).cast("int")), values, step)
+
+
+def bound(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is computed once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), function), 1)
+
+
 def match_spans(text: Column, pattern: str, rank: int, kind: str, group: int = 0, least: int = 0) -> Column:
     """(start, rank, kind, stop, value) for each leftmost non-overlapping match, in characters.
 
     The texts between the matches give their places. ``value`` is a group of the match; matches with a
     shorter one than ``least`` are left out, but still end where they end.
     """
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
+    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+                         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("all"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+
+    def placed(parts: Column) -> Column:
+        stops = running(F.transform(parts, lambda x: x["gap"] + F.coalesce(x["all"], F.lit(0))), lambda a, b: a + b)
+        spans = F.zip_with(parts, stops, lambda x, stop: F.struct(
+            (stop - x["all"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), stop.alias("stop"),
+            x["value"].alias("value")))
+        return F.filter(spans, lambda x: F.length(x["value"]) >= least)
+
     nothing = F.expr("cast(array() as array<struct<start:int,rank:int,kind:string,stop:int,value:string>>)")
+    return F.when(text.rlike(pattern), bound(parts, placed)).otherwise(nothing)
+
+
+def apart(others: Column, known: Column, rank: int) -> Column:
+    """The spans of ``others``, all of one ``rank``, that overlap none of ``known``, whose ranks are lower.
+
+    In the order of all spans, a span is free if all known ones before it have ended and the next one after it
+    starts no earlier than it ends.
+    """
+    far = 2 ** 31 - 1
+
+    def free(spans: Column) -> Column:
+        def is_known(x: Column) -> Column:
+            return x["rank"] < rank
 
-    def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + F.length(part["gap"])
-        stop = start + F.coalesce(F.length(part["all"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                        stop.alias("stop"), part["value"].alias("value"))
-        fits = part["all"].isNotNull() & (F.length(part["value"]) >= least)
-        return F.struct(F.when(fits, F.concat(so_far["found"], F.array(span))).otherwise(so_far["found"]).alias("found"),
-                        stop.alias("at"))
+        ended = running(F.transform(spans, lambda x: F.when(is_known(x), x["stop"]).otherwise(0)),
+                        lambda a, b: F.greatest(a, b))
+        begun = F.reverse(running(F.transform(F.reverse(spans), lambda x: F.when(is_known(x), x["start"]).otherwise(far)),
+                                  lambda a, b: F.least(a, b), far))
+        around = F.arrays_zip(spans.alias("span"), ended.alias("ended"), begun.alias("begun"))
+        return F.transform(F.filter(around, lambda x: ~is_known(x["span"]) & (x["ended"] <= x["span"]["start"])
+                                    & (x["begun"] >= x["span"]["stop"])), lambda x: x["span"])
 
-    found = F.aggregate(parts, F.struct(nothing.alias("found"), F.lit(0).alias("at")), add, lambda x: x["found"])
-    return F.when(text.rlike(pattern), found).otherwise(nothing)
+    return F.when((F.size(others) > 0) & (F.size(known) > 0), bound(F.sort_array(F.concat(known, others)), free)).otherwise(others)
 
 
 def character_pairs(value: Column) -> Column:
@@ -105,8 +147,7 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     known = found.select(F.explode("known.value").alias("value")).distinct()
     random, ordinary = character_model(known), character_model(ordinary_strings(docs, text), less=1)
     ratios = [a - b for a, b in zip(random, ordinary)]
-    added = F.filter("other", lambda x: ~F.exists("known", lambda k: (k["start"] < x["stop"]) & (x["start"] < k["stop"]))
-                     & (likelihood_ratio(x["value"], ratios) >= LEAST_RATIO))
+    added = F.filter(apart(F.col("other"), F.col("known"), 3), lambda x: likelihood_ratio(x["value"], ratios) >= LEAST_RATIO)
     fields = found.schema["row"].dataType.names[1:]
     return found.select(*(F.col("row").getField(f).alias(c) for f, c in zip(fields, others)),
                         F.sort_array(F.concat("known", added)).alias("secrets"))

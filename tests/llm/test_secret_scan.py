@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from catchgrid.llm.secret_scan import find_secrets
+from catchgrid.llm.secret_scan import apart, find_secrets
 
 # Made up for the test.
 KEY = "AKIA" + "Q7ZX4M2LP9TB6WYD"
@@ -62,5 +63,26 @@ def test_letters_alone_and_addresses(spark, small_root):
     assert [(r.doc_id, x.value) for r in found for x in r.secrets] == [(-1, key)]
 
 
+def test_many_secrets_in_one_text(documents):
+    """40,000 made-up secrets in one text, each beside a string that overlaps none."""
+    text = " ".join(f"token={i:08}" for i in range(40_000))
+    found = find_secrets(documents([text, "token=abcdefgh"])).orderBy("doc_id").first()
+    assert known(found) == plainly(text) and len(found.secrets) == 40_000
+
+
+def test_spans_apart_from_known_ones(spark):
+    pick = random.Random(3)
+
+    def spans(rank: int, most: int) -> list[tuple]:
+        cuts = sorted(pick.sample(range(60), 2 * pick.randint(0, most)))
+        return [(start, rank, stop) for start, stop in zip(cuts[::2], cuts[1::2])]
+
+    rows = [(sorted(spans(0, 4) + spans(1, 3)), spans(3, 6)) for _ in range(300)]
+    kind = "array<struct<start:int,rank:int,stop:int>>"
+    found = spark.createDataFrame(rows, f"known {kind}, other {kind}").select("known", "other", apart(F.col("other"), F.col("known"), 3).alias("free"))
+    for r in found.collect():
+        assert r.free == [x for x in r.other if not any(k.start < x.stop and x.start < k.stop for k in r.known)]
+
+
 def test_empty_table(documents):
     assert find_secrets(documents(["x"]).limit(0)).count() == 0
