@@ -14,7 +14,7 @@ from catchgrid.llm.substring_dedup import rolling_hashes, word_hashes
 
 GRAM = 2          # words hashed together
 MOST_DRIFT = 3    # words inserted or left out between diagonals that are merged
-LEAST_SHARE = 0.7 # of a notice's word pairs that must be there
+LEAST_SHARE = 0.7 # of a notice's word pairs that must be there, and of its words after all changes are taken off
 
 # Names of licenses and their labels; all their words must stand together.
 PHRASES = {
@@ -41,20 +41,38 @@ def gram_hashes(words: list[bytes]) -> np.ndarray:
     return rolling_hashes(word_hashes([b" ".join(words)])[0], GRAM).view(np.int64)
 
 
-def license_places(docs: DataFrame, identity: str = "doc_id", text: str = "text",
-                   phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
-    """(key, label, exact, start, stop, share) for each place of a license name or notice.
+def aligned(words: list[bytes], notice: list[bytes], least: float = LEAST_SHARE) -> list[tuple[int, int, float]]:
+    """(start, stop, share) of the places where ``notice`` stands in ``words`` with few changes.
+
+    A word that was added, left out or replaced is a change; ``share`` is 1 less the changes per word of the
+    notice. Of places that overlap, the one with the fewest changes counts.
+    """
+    ends, before = [], [(i, 0) for i in range(len(notice) + 1)]  # (changes, start) for each part of the notice
+    for at, word in enumerate(words, 1):
+        now = [(0, at)]
+        for i, expected in enumerate(notice):
+            now.append(min((before[i][0] + (word != expected), before[i][1]), (before[i + 1][0] + 1, before[i + 1][1]),
+                           (now[i][0] + 1, now[i][1])))
+        ends.append((*now[-1], at))
+        before = now
+    taken, places = bytearray(len(words)), []
+    for changes, start, stop in sorted(e for e in ends if 1 - e[0] / len(notice) >= least):
+        if start < stop and not any(taken[start:stop]):
+            taken[start:stop] = b"\1" * (stop - start)
+            places.append((start, stop, 1 - changes / len(notice)))
+    return sorted(places)
+
+
+def license_votes(docs: DataFrame, templates: list[str], identity: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, template, grams, diagonal, places): where each text shares word pairs with a template.
 
     All pairs of neighbouring words of all texts meet the pairs of the templates in a join. Each match votes
-    for a diagonal: the place in the document where the template would begin. A phrase needs all its votes
-    on one diagonal; a notice may lose a few, and neighbouring diagonals count together, as words may have
-    been added or left out. ``key`` is ``batches.row_key``; start and stop count words from 0.
+    for a diagonal: the place in the document where the template would begin. ``key`` is ``batches.row_key``,
+    template a position in ``templates``, grams its number of pairs and places those found.
     """
-    templates, rows = [(p, name, True) for p, name in phrases.items()] + [(p, name, False) for p, name in notices.items()], []
-    for number, (template, label, exact) in enumerate(templates):
-        hashes = gram_hashes(template.encode().split())
-        rows += [(int(h), number, place, len(hashes), label, exact) for place, h in enumerate(hashes)]
-    known = docs.sparkSession.createDataFrame(rows, "gram long, template int, place int, grams int, label string, exact boolean")
+    hashes = [gram_hashes(t.encode().split()) for t in templates]
+    known = docs.sparkSession.createDataFrame([(int(h), number, place, len(found)) for number, found in enumerate(hashes)
+                                               for place, h in enumerate(found)], "gram long, template int, place int, grams int")
 
     def hashed(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([gram_hashes(plain_words(t)) for t in raw_texts(texts)], pa.list_(pa.int64()))]
@@ -62,33 +80,62 @@ def license_places(docs: DataFrame, identity: str = "doc_id", text: str = "text"
     keyed = docs.select(row_key(identity, text).alias("key"), F.col(f"`{text}`").alias("text"))
     grams = attach(keyed, [F.col("text")], T.StructType([T.StructField("grams", T.ArrayType(T.LongType()))]), hashed,
                    drop=("text",)).select("key", F.posexplode("grams").alias("at", "gram"))
-    votes = stored(grams.join(F.broadcast(known), "gram")
-                   .groupBy("key", "template", "grams", "label", "exact", (F.col("at") - F.col("place")).alias("diagonal"))
-                   .agg(F.collect_set("place").alias("places")), "license-votes")
-    spans = [F.col("diagonal").alias("start"), (F.col("diagonal") + F.col("grams") + GRAM - 1).alias("stop")]
-    whole = votes.where("exact and size(places) = grams").select("key", "label", "exact", *spans, F.lit(1.0).alias("share"))
-    line = Window.partitionBy("key", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > MOST_DRIFT, F.lit(True))
-    near = (votes.where("not exact and size(places) > 1").withColumn("apart", apart.cast("int"))
-            .withColumn("run", F.sum("apart").over(line))
-            .groupBy("key", "template", "grams", "label", "exact", "run")
-            .agg(F.min("diagonal").alias("diagonal"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")))
-    share = F.col("found") / F.col("grams")
-    return whole.union(near.where(share >= LEAST_SHARE).select("key", "label", "exact", *spans, share.alias("share")))
+    return (grams.join(F.broadcast(known), "gram").groupBy("key", "template", "grams", (F.col("at") - F.col("place")).alias("diagonal"))
+            .agg(F.collect_set("place").alias("places")))
 
 
-def scan_licenses(docs: DataFrame, identity: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, identity: str = "doc_id", text: str = "text",
+                  phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES) -> DataFrame:
     """``docs`` without the text, with n_words and licenses: (start, stop, label, exact, share) in order.
 
-    Words are stretches of letters, digits and non-ASCII characters, A-Z lower-cased. Null and empty texts
-    have no words and no licenses; rows with the same id and text have the same ones.
+    A phrase needs all its votes on one diagonal. For a notice, neighbouring diagonals count together, as words
+    may have been added or left out. Where enough of its word pairs stand, the words themselves are aligned with
+    the notice: it is found if few of them were changed, and start and stop are its true ends.
+
+    Words are stretches of letters, digits and non-ASCII characters, A-Z lower-cased, counted from 0. Null and
+    empty texts have no words and no licenses; rows with the same id and text have the same ones.
     """
-    places = license_places(docs, identity, text).groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "stop", "label", "exact", "share"))).alias("licenses"))
-    counted = attach(docs.withColumn("license key", row_key(identity, text)), [F.col(f"`{text}`")],
-                     T.StructType([T.StructField("n_words", T.LongType())]),
-                     lambda texts: [pa.array([len(plain_words(t)) for t in raw_texts(texts)], pa.int64())],
-                     drop=(text, "licenses"))
-    nothing = F.array().cast(places.schema["licenses"].dataType)
-    return (counted.join(places.withColumnRenamed("key", "license key"), "license key", "left").drop("license key")
-            .withColumn("licenses", F.coalesce("licenses", nothing)))
+    templates, labels = [*phrases, *notices], [*phrases.values(), *notices.values()]
+    votes = stored(license_votes(docs, templates, identity, text), "license-votes")
+    exact, place = F.col("template") < len(phrases), F.struct("template", F.col("diagonal").alias("first"), F.col("diagonal").alias("last"))
+    whole = votes.where(exact & (F.size("places") == F.col("grams"))).select("key", place.alias("place"))
+    line = Window.partitionBy("key", "template").orderBy("diagonal")
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > MOST_DRIFT, F.lit(True))
+    found = F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("grams")
+    near = (votes.where(~exact).withColumn("run", F.sum(apart.cast("int")).over(line)).groupBy("key", "template", "grams", "run")
+            .agg(F.min("diagonal").alias("first"), F.max("diagonal").alias("last"), found.alias("found"))
+            .where(F.col("found") >= LEAST_SHARE).select("key", F.struct("template", "first", "last").alias("place")))
+    places = whole.union(near).groupBy(F.col("key").alias("license key")).agg(F.sort_array(F.collect_list("place")).alias("license places"))
+    kind = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType()),
+                                     T.StructField("label", T.StringType()), T.StructField("exact", T.BooleanType()),
+                                     T.StructField("share", T.DoubleType())]))
+    split = [t.encode().split() for t in templates]
+
+    def verified(words: list[bytes], places: list[dict]) -> list[dict]:
+        out, parts = [], []
+        for number, first, last in (x.values() for x in places):
+            size = len(split[number])
+            if number < len(phrases):
+                out.append((first, first + size, labels[number], True, 1.0))
+            elif parts and parts[-1][0] == number and first - size <= parts[-1][2]:
+                parts[-1][2] = last + 2 * size
+            else:
+                parts.append([number, max(0, first - size), last + 2 * size])
+        for number, begin, end in parts:
+            out += [(begin + start, begin + stop, labels[number], False, share)
+                    for start, stop, share in aligned(words[begin:end], split[number])]
+        return [dict(zip(("start", "stop", "label", "exact", "share"), x)) for x in sorted(out)]
+
+    def read(texts: pa.Array, places: pa.Array) -> list[pa.Array]:
+        counts, licenses = [], []
+        for raw, around in zip(raw_texts(texts), places.to_pylist()):
+            words = plain_words(raw)
+            counts.append(len(words))
+            licenses.append(verified(words, around or []))
+        return [pa.array(counts, pa.int64()), pa.array(licenses, pa.list_(pa.struct([
+            ("start", pa.int32()), ("stop", pa.int32()), ("label", pa.string()), ("exact", pa.bool_()), ("share", pa.float64())])))]
+
+    joined = docs.withColumn("license key", row_key(identity, text)).join(places, "license key", "left")
+    return attach(joined, [F.col(f"`{text}`"), F.col("license places")],
+                  T.StructType([T.StructField("n_words", T.LongType()), T.StructField("licenses", kind)]), read,
+                  drop=(text, "license key", "license places"))
