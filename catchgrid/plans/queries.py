@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catchgrid.operators import allocate, quality, reports, reviews, zone_reports
+from catchgrid.operators import allocate, fisheries, quality, reports, reviews, zone_reports
 from catchgrid.plans import jobs
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
@@ -360,6 +360,33 @@ def published_catch_table(spark: SparkSession, root: str, output_root: str | Non
     return read_committed(spark, out)
 
 
+def _catch_by_fleet(p: Pipeline) -> DataFrame:
+    return _catch_by_zone(p, ("taxon_key", "year", reports.FLEET))
+
+
+def fleet_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Which fleets compete for the same stocks in the same year, and how much of their catch is contested."""
+    return fisheries.fleet_competition(_catch_by_fleet(_pipeline(spark, root)))
+
+
+def catch_by_access_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How much catch each access agreement supports and how far the fleet depends on it."""
+    p = _pipeline(spark, root)
+    return fisheries.catch_by_access_agreement(_catch_by_fleet(p), p.snapshot.taxon, p.snapshot.access_agreement)
+
+
+def fishing_ground_expansion(spark: SparkSession, root: str, catch_share: float = 0.9) -> DataFrame:
+    """How the main fishing grounds spread over the ocean from year to year."""
+    p = _pipeline(spark, root)
+    by_cell = reports.allocated_catch_by_cell_year(_report_rows(p), p.cell_weights)
+    return fisheries.fishing_ground_expansion(by_cell, p.snapshot.ocean_cell, catch_share)
+
+
+def stock_sustainable_yield(spark: SparkSession, root: str, min_years: int = 10) -> DataFrame:
+    """Each stock's maximum sustainable yield and remaining biomass, from its catch history alone."""
+    return fisheries.stock_sustainable_yield(stock_status_by_year(spark, root), min_years)
+
+
 def hybrid_area_footprint(spark: SparkSession, root: str) -> DataFrame:
     """Cells, water area and catch behind each hybrid area and data layer."""
     p = _pipeline(spark, root)
