@@ -60,12 +60,27 @@ def catch_record_validation(catch: DataFrame, code_list: DataFrame, taxon: DataF
         F.col("id").cast("long"), F.col("year").cast("int"), "reason")
 
 
-def split_catch_feed(catch: DataFrame, code_list: DataFrame, taxon: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows unchanged, quarantined rows with their reason)."""
-    checked = catch_validation(catch, code_list, taxon)
-    clean = checked.filter(F.col("reason").isNull()).select(*catch.columns)
-    quarantine = checked.filter(F.col("reason").isNotNull()).select(*catch.columns, "reason")
-    return clean, quarantine
+def with_outcome(checked: DataFrame, columns: list[str]) -> DataFrame:
+    """Checked rows with their reason and outcome, clean or quarantine, by which they can be stored apart."""
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    return checked.select(*columns, "reason", outcome.alias("outcome"))
+
+
+def clean_rows(checked: DataFrame) -> DataFrame:
+    """The rows that passed every rule, as they were delivered."""
+    return checked.where("outcome = 'clean'").drop("reason", "outcome")
+
+
+def one_of_each(rows: DataFrame, identity: str) -> DataFrame:
+    """Rows with each id once. Of rows that share an id but differ, the smallest stays, column by column.
+
+    Rows without an id are no copies of each other. Only repeated ids are grouped, and their copies are reduced
+    before they are shuffled.
+    """
+    repeated = rows.groupBy(identity).count().where("count > 1").select(identity)
+    first = rows.join(repeated, identity, "left_semi").groupBy(identity).agg(
+        F.min(F.struct(*rows.columns)).alias("first")).select("first.*")
+    return rows.join(repeated, identity, "left_anti").select(*rows.columns).unionByName(first)
 
 
 def gridded_validation(gridded: DataFrame, code_list: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catchgrid.operators import allocate, fisheries, quality, reports, reviews, zone_reports
-from catchgrid.plans import jobs
+from catchgrid.plans import clean_release, jobs
 from catchgrid.plans.pipeline import Pipeline
 from catchgrid.rules import Repairs
 from catchgrid.session import run_folder
@@ -424,14 +424,14 @@ def allocation_change_between_snapshots(spark: SparkSession, root: str) -> DataF
 def catch_record_validation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Main-feed rows that fail a validation rule, with the first failing rule.
 
-    Stores failing rows with their reason as the table quarantine and the others, unchanged, as clean.
+    Stores all rows in one pass as the table checked, in two parts: outcome=quarantine holds the failing rows with
+    their reason, outcome=clean the others, unchanged.
     """
     s = Snapshot.read(spark, root)
     out = output_root or run_folder(spark, "catch-validation")
-    clean, quarantine = quality.split_catch_feed(s.reconstructed_catch, s.code_list, s.taxon)
-    write_once(lambda: clean, f"{out}/clean", spark)
-    write_once(lambda: quarantine, f"{out}/quarantine", spark)
-    return read_committed(spark, f"{out}/quarantine").select("id", "year", "reason")
+    write_once(lambda: quality.with_outcome(quality.catch_validation(s.reconstructed_catch, s.code_list, s.taxon),
+                                            s.reconstructed_catch.columns), f"{out}/checked", spark, partition_by=("outcome",))
+    return read_committed(spark, f"{out}/checked").where("outcome = 'quarantine'").select("id", "year", "reason")
 
 
 def gridded_catch_validation(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
@@ -514,6 +514,11 @@ def versioned_release_run(spark: SparkSession, root: str, output_root: str | Non
     return jobs.versioned_release_run(spark, root, output_root or run_folder(spark, "releases"), version)
 
 
+def clean_release_run(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Both feeds cleaned and allocated; delivered, rejected, repeated and clean rows and catch per fleet."""
+    return clean_release.clean_release_run(spark, root, output_root or run_folder(spark, "clean-release"))
+
+
 # ----- streaming ------------------------------------------------------------------------
 def catch_feed_stream_ingest(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
     """Stream the main feed's files through normalisation into a partitioned table."""

@@ -65,9 +65,11 @@ def test_scan_refuses_wrong_and_missing_columns(spark, small_root, folder):
 def test_clean_and_quarantined_rows_make_up_the_feed(spark, small_root, folder):
     failed = queries.catch_record_validation(spark, small_root, folder)
     feed = spark.read.parquet(f"{small_root}/reconstructed_catch.parquet")
-    clean, quarantine = read_committed(spark, f"{folder}/clean"), read_committed(spark, f"{folder}/quarantine")
-    assert failed.count() == quarantine.count() > 0
-    both = clean.union(quarantine.drop("reason"))
+    checked = read_committed(spark, f"{folder}/checked")
+    clean, quarantine = (checked.where(F.col("outcome") == x).drop("outcome") for x in ("clean", "quarantine"))
+    assert failed.count() == quarantine.where("reason is not null").count() == quarantine.count() > 0
+    assert clean.where("reason is not null").count() == 0
+    both = clean.union(quarantine).drop("reason")
     assert both.count() == feed.count() and both.exceptAll(feed.select(*both.columns)).count() == 0
 
 
