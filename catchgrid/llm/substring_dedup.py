@@ -21,6 +21,7 @@ from catchgrid.llm.batches import attach, raw_texts, row_key, text_slices
 CHUNK_BYTES = 8 << 20   # text whose windows one task hashes and compares at a time
 BUCKET_BYTES = 8 << 20  # text whose windows meet in one bucket, on average
 PIECE_BYTES = 2 << 20   # text whose bytes are hashed at a time
+PHRASE_WINDOWS = 4 << 20  # windows that may go to one bucket because they share a phrase
 
 _SPACE = re.compile(rb"[ \t-\r]")
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -100,24 +101,42 @@ def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 ROWS = "bucket long, hashes binary, keys binary, starts binary, counts binary"
 
 
-def _window_rows(keys: np.ndarray, texts: list[bytes], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _phrases(words: np.ndarray, lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each window of one document starts among the words, its document, and its phrase.
+
+    The phrase is the smallest hash of a few words inside the window. Neighbouring windows mostly share it.
+    """
+    doc = np.repeat(np.arange(len(lengths)), lengths)
+    at = np.flatnonzero(doc[:len(doc) - window + 1] == doc[window - 1:]) if len(doc) >= window else np.zeros(0, int)
+    if not len(at):
+        return at, at, at.astype(np.uint64)
+    part = max(1, window // 4)
+    return at, doc[at], _least(rolling_hashes(words, part), window - part + 1)[at]
+
+
+def _phrase_sizes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """(phrase, consecutive windows with it)."""
+    for _, texts in _chunks(batches):
+        phrase = _phrases(*word_hashes(texts), window)[2]
+        run = np.flatnonzero(np.concatenate([[True], phrase[1:] != phrase[:-1]])) if len(phrase) else np.zeros(0, int)
+        yield pa.RecordBatch.from_arrays([pa.array(phrase[run].view(np.int64)), pa.array(np.diff(run, append=len(phrase)))],
+                                         names=["phrase", "windows"])
+
+
+def _window_rows(keys: np.ndarray, texts: list[bytes], window: int, buckets: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Rows of (bucket, window hashes, runs of consecutive windows) for some documents.
 
-    A bucket follows from the smallest hash of a few words inside the window. Neighbouring windows
-    mostly share it, so that a run of windows needs its document and position once. A hash that occurs
+    A bucket follows from the window's phrase, so that a run of neighbouring windows needs its document and
+    position once. Windows with a ``common`` phrase are dealt out by their own hashes instead. A hash that occurs
     twice here is decided here: its places go on as finished runs without hashes, and the hash itself
     goes on once, for the other tasks' sake. So a passage with many copies sends a row or two per task.
     """
     words, lengths = word_hashes(texts)
-    if len(words) < window:
+    at, doc, phrase = _phrases(words, lengths, window)
+    if not len(at):
         return
-    part = max(1, window // 4)
-    hashes = rolling_hashes(words, window)
-    bucket = _least(rolling_hashes(words, part), window - part + 1) % np.uint64(buckets)
-    doc = np.repeat(np.arange(len(texts)), lengths)
-    place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = np.flatnonzero(doc[:len(hashes)] == doc[window - 1:])
-    hashes, bucket, doc, place = hashes[at], bucket[at].astype(np.int64), doc[at], place[at]
+    hashes, place = rolling_hashes(words, window)[at], at - (np.cumsum(lengths) - lengths)[doc]
+    bucket = (np.where(np.isin(phrase, common), hashes, phrase) % np.uint64(buckets)).astype(np.int64)
     again, first = _repeated(hashes)
 
     def rows(chosen: np.ndarray, bucket: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -140,7 +159,8 @@ def _window_rows(keys: np.ndarray, texts: list[bytes], window: int, buckets: int
     yield from rows(done, np.full(len(done), int(keys[0]) % buckets), hashes[:0])
 
 
-def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Keys and texts of documents, some megabytes at a time."""
     keys, texts, size = [], [], 0
     for batch in batches:
         for part in text_slices(batch, 1):
@@ -148,10 +168,28 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], window: int, buckets: int)
             texts += raw_texts(part.column(1))
             size += part.nbytes
             if size >= CHUNK_BYTES:
-                yield from _window_rows(np.concatenate(keys), texts, window, buckets)
+                yield np.concatenate(keys), texts
                 keys, texts, size = [], [], 0
     if texts:
-        yield from _window_rows(np.concatenate(keys), texts, window, buckets)
+        yield np.concatenate(keys), texts
+
+
+def dealt_windows(texts: DataFrame, window: int) -> DataFrame:
+    """The windows of (key, text) rows in buckets of bounded size, in which equal windows meet.
+
+    All phrases are counted first. Those in more than ``PHRASE_WINDOWS`` windows are few, as many at most as that
+    number fits into the windows of the corpus; every task knows them and spreads their windows over all buckets.
+    """
+    buckets = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    sizes = texts.mapInArrow(lambda batches: _phrase_sizes(batches, window), "phrase long, windows long")
+    common = sizes.groupBy("phrase").agg(F.sum("windows").alias("windows")).where(F.col("windows") > PHRASE_WINDOWS)
+    common = np.array([r.phrase for r in common.collect()], np.int64).view(np.uint64)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, part in _chunks(batches):
+            yield from _window_rows(keys, part, window, buckets, common)
+
+    return texts.mapInArrow(rows, ROWS)
 
 
 def _find_repeats(table: pa.Table, window: int) -> pa.Table:
@@ -212,10 +250,7 @@ def remove_repeated_passages(docs: DataFrame, identity: str = "doc_id", text: st
     entirely if it has a window's length. An empty table gives an empty table.
     """
     key = row_key(identity, text)
-    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    rows = docs.select(key.alias("key"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        lambda batches: _hash_windows(batches, window, buckets), ROWS)
+    rows = dealt_windows(docs.select(key.alias("key"), F.col(f"`{text}`").alias("text")), window)
     repeats = rows.groupBy("bucket").applyInArrow(
         lambda table: _find_repeats(table, window), "key long, start int, stop int")
     repeats = repeats.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("repeats"))

@@ -48,6 +48,26 @@ def test_many_chunks_and_buckets(documents, monkeypatch):
     assert rows(remove_repeated_passages(documents(texts).repartition(7), window=10)) == plainly(texts, 10)
 
 
+def test_windows_around_a_common_phrase_are_spread(documents, monkeypatch):
+    """Different windows that share a phrase don't all meet in one bucket."""
+    pick = random.Random(2)
+    notice = "all rights reserved by the owner of this site"
+    texts = [" ".join([*(str(pick.random()) for _ in range(12)), notice, *(str(pick.random()) for _ in range(12))])
+             for _ in range(300)]
+    texts += [texts[7], "x " + texts[8]]
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 5000)
+    docs = documents(texts)
+
+    def largest() -> int:
+        windows = substring_dedup.dealt_windows(docs.select(F.col("doc_id").alias("key"), "text"), 20)
+        return windows.groupBy("bucket").agg((F.sum(F.length("hashes")) / 8).alias("n")).agg(F.max("n")).first()[0]
+
+    together = largest()
+    monkeypatch.setattr(substring_dedup, "PHRASE_WINDOWS", 100)
+    assert largest() * 4 < together
+    assert rows(remove_repeated_passages(docs, window=20)) == plainly(texts, 20)
+
+
 def test_real_texts(sample):
     texts = [r.text for r in sample.orderBy("doc_id").collect()]
     assert rows(remove_repeated_passages(sample)) == plainly(texts, 35)
