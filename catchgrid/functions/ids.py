@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catchgrid.session import run_folder
+
 COPY_BASE = 1 << 62
 FEED_SPAN = 1 << 61
 COPY_CHUNK = 1 << 16
@@ -106,23 +108,32 @@ def record_ids(rows: DataFrame, source_id: str, feed: int, cols: Sequence[str],
     ``source_id`` is the feed's own row id; ``cols`` are the columns of the output rows.
     ``repeated`` lists the ids held by several source rows (found from the raw feed's id
     column when given, else from ``rows``); only rows with such an id are grouped.
+
+    ``rows`` is computed once: it is stored in two parts, single rows and copies, and the result reads from there.
     """
     if repeated is None:
         repeated = repeated_ids(rows.select(source_id))
-    repeated = repeated.toDF(source_id).checkpoint(eager=True)
-
+    known = repeated.toDF(source_id).withColumn("_repeated", F.lit(True))
     guard = F.when(
         (F.col(source_id) < 0) | (F.col(source_id) >= FEED_SPAN // 2),
         F.raise_error(F.lit("source id outside the record id range")),
     )
-    single = rows.join(repeated, source_id, "left_anti").withColumn(
+    marked = _stored(rows.select(source_id, *cols).join(known, source_id, "left").withColumn(
+        "_repeated", F.coalesce("_repeated", F.lit(False))), "_repeated")
+    single = marked.where(~F.col("_repeated")).withColumn(
         name, guard.otherwise(F.col(source_id) * 2 + F.lit(feed)).cast("long"))
 
-    copies = rows.join(repeated, source_id, "left_semi")
-    variants = copies.groupBy(source_id, *cols).agg(F.count(F.lit(1)).alias("_n"))
+    variants = marked.where("_repeated").groupBy(source_id, *cols).agg(F.count(F.lit(1)).alias("_n"))
     numbered = sequential_ids(variants, [source_id, *cols], "_first", weight="_n", start=0)
     expanded = _explode_copies(numbered, "_n", "_k")
     multi = expanded.withColumn(
         name, (F.lit(COPY_BASE + feed * FEED_SPAN) + F.col("_first") + F.col("_k")).cast("long"))
     out_cols = [name, source_id, *cols]
-    return single.select(*out_cols).unionByName(multi.select(*out_cols))
+    return single.select(*out_cols).unionByName(_stored(multi.select(*out_cols)))
+
+
+def _stored(df: DataFrame, *partition_by: str) -> DataFrame:
+    """``df`` written once to the run's shared folder and read back."""
+    path = run_folder(df.sparkSession, "record-ids")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -73,7 +73,7 @@ class Pipeline:
 
     @cached_property
     def shared_catch_records(self) -> DataFrame:
-        return self._shared(self.catch_records)
+        return self.catch_records  # reads stored rows already
 
     # ----- simple areas --------------------------------------------------------------
     @cached_property
