@@ -29,7 +29,7 @@ DERIVED_TABLES = (
     ("simple_areas", ("simple_areas",), ()),
     ("simple_area_cells", ("simple_area_cells",), ()),
     ("hybrid_areas", ("hybrid_areas",), ()),
-    ("hybrid_area_members", ("hybrid_area_members",), ()),
+    ("hybrid_area_members", ("hybrid_area_members", "shared_hybrid_area_members"), ()),
     ("resolved_records", ("resolved_records", "shared_resolved_records"),
      ("allocation_area_type_id", "data_layer_id")),
     ("depth_eligible_records", ("depth_eligible_records",), ()),
