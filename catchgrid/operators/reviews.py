@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catchgrid import rules
 from catchgrid.functions.columns import list_holds_group, safe_ratio
-from catchgrid.operators.cells import coastal_cells, keep_for_layer
+from catchgrid.operators.cells import coastal_cells, mark_open
 from catchgrid.operators.reports import FLEET, SIMPLE
 
 AREA = "generic_allocation_area_id"
@@ -24,18 +24,27 @@ def hybrid_area_footprint(hybrid: DataFrame, members: DataFrame, area_cells: Dat
 
     Many hybrid areas have the same members: cells are listed once for each different set of members.
     """
-    sets = members.groupBy("hybrid_area_id").agg(F.sort_array(F.collect_set("contains_simple_area_id")).alias("_members"))
-    layers = F.explode(F.array(*map(F.lit, rules.DATA_LAYERS))).alias("data_layer_id")
-    cells = sets.select("_members").distinct().withColumn(SIMPLE, F.explode("_members")).join(area_cells, SIMPLE)
-    kept = keep_for_layer(cells.select("_members", SIMPLE, "cell_id", "water_area", layers), simple, *coastal_cells(code_list))
-    sizes = kept.groupBy("_members", "data_layer_id", "cell_id").agg(F.max("water_area").alias("_water")).groupBy(
-        "_members", "data_layer_id").agg(F.count(F.lit(1)).alias("n_cells"), F.sum("_water").alias("water_area"))
+    area = "allocation_hybrid_area_id"
+    sets = members.groupBy(F.col("hybrid_area_id").alias(area)).agg(
+        F.sort_array(F.collect_set("contains_simple_area_id")).alias("_members"))
+    # The smallest area with a set stands for it, as lists of members are too long to go with every cell.
+    different = sets.groupBy("_members").agg(F.min(area).alias("_set"))
+    cells = different.select("_set", F.explode("_members").alias(SIMPLE)).join(area_cells, SIMPLE)
+    sizes = mark_open(cells, simple, *coastal_cells(code_list)).groupBy("_set", "cell_id").agg(
+        F.max("water_area").alias("_water"), F.max("_open").alias("_open"),
+        F.max(F.when(F.col("_open"), F.col("water_area"))).alias("_open_water")).groupBy("_set").agg(
+        F.count(F.lit(1)).alias("_cells"), F.sum("_water").alias("_water"),
+        F.count_if("_open").alias("_open_cells"), F.sum("_open_water").alias("_open_water"))
+    sized = sets.join(different.join(sizes, "_set"), "_members").drop("_members", "_set")
     catch = resolved.filter(F.col("allocation_area_type_id") == rules.AREA_HYBRID_TYPE).groupBy(
         F.col(AREA).alias("allocation_hybrid_area_id"), "data_layer_id").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("catch_amount").alias("catch_amount"))
-    rows = hybrid.select("allocation_hybrid_area_id", layers).join(
-        sets.withColumnRenamed("hybrid_area_id", "allocation_hybrid_area_id"), "allocation_hybrid_area_id", "left").join(
-        sizes, ["_members", "data_layer_id"], "left").join(catch, ["allocation_hybrid_area_id", "data_layer_id"], "left")
+    restricted = F.col("data_layer_id") == rules.COASTAL_RESTRICTED_LAYER
+    rows = hybrid.select(area).join(sized, area, "left").withColumn(
+        "data_layer_id", F.explode(F.array(*map(F.lit, rules.DATA_LAYERS)))).withColumns({
+            "n_cells": F.when(restricted, F.col("_open_cells")).otherwise(F.col("_cells")),
+            "water_area": F.when(restricted, F.col("_open_water")).otherwise(F.col("_water"))}).join(
+        catch, [area, "data_layer_id"], "left")
     return rows.select(
         F.col("allocation_hybrid_area_id").cast("int"), F.col("data_layer_id").cast("int"),
         *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in (

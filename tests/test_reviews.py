@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,11 @@ def test_depth_band_choice(spark):
     assert got[5, 2000, 4] == pytest.approx((3, 0.75, 3.0, 0.5, 0.6, 0.8))
     assert got[5, 2000, 6] == (1, 0.25, 4.0, 1.0, 1.0, 1.0)
     assert got[5, 2001, 4] == (1, 1.0, 0.0, 0.5, 0.5, 0.5)
+
+
+def test_footprints_count_cells_without_lists_of_members(spark, small_root):
+    p = Pipeline.open(spark, small_root)
+    rows = reviews.hybrid_area_footprint(p.hybrid_areas, p.hybrid_area_members, p.area_cells, p.simple_areas,
+                                         p.snapshot.code_list, p.shared_resolved_records)
+    keys = re.findall(r"keys=\[(.*?cell_id.*?)\], functions", rows._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("_members" in k for k in keys)
