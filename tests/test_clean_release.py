@@ -51,3 +51,15 @@ def test_every_delivered_row_is_accounted_for(spark, small_root, tmp_path):
         assert clean.count() == clean.select(identity).distinct().count() > 0
         failed = read_committed(spark, f"{folders[1]}/{name}/checked").where("outcome = 'quarantine'")
         assert failed.where(F.col("reason").isNull()).count() == 0 < failed.count()
+
+
+def test_rows_with_an_id_of_their_own_stay_in_place(spark, tmp_path):
+    spark.range(20000).selectExpr("if(id < 2, 7, id) AS id", "uuid() AS notes").write.parquet(f"{tmp_path}/feed")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        kept = quality.one_of_each(spark.read.parquet(f"{tmp_path}/feed"), "id")
+        assert kept.count() == kept.select("id").distinct().count() == 19998
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
