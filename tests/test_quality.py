@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from catchgrid.operators import quality
 
 
@@ -70,3 +72,16 @@ def test_duplicate_report(spark, small_root):
         counts[r[0]] = counts.get(r[0], 0) + 1
     assert set(got) == {k for k, n in counts.items() if n > 1}
     assert all(got[k][0] == counts[k] for k in got)
+
+
+def test_only_rows_with_a_repeated_id_are_shuffled_whole(spark, tmp_path):
+    rows = spark.range(20000).select(F.when(F.col("id") < 2, 7).otherwise(F.col("id")).cast("long").alias("id"), F.uuid().alias("notes"))
+    rows.write.parquet(f"{tmp_path}/feed")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        report = quality.catch_duplicate_report(spark.read.parquet(f"{tmp_path}/feed"))
+        assert [tuple(r) for r in report.collect()] == [(7, 3, False)]
+        assert "SortMergeJoin" not in report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
