@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from catchgrid import rules
 from catchgrid.operators import hybrid
@@ -60,3 +61,14 @@ def test_areas(spark, combos, repairs, want):
     rows = hybrid.hybrid_areas(contexts, combos, repairs).collect()
     assert {(r.fishing_entity_id, r.reassign_to_unknown_fishing_entity, r.area_ids_1) for r in rows} == want
     assert sorted(r.allocation_hybrid_area_id for r in rows) == list(range(1, len(want) + 1))
+
+
+def test_contexts_are_matched_with_zones_in_several_tasks(spark):
+    contexts = spark.createDataFrame([(i, 21, 1990) for i in range(200)], "fishing_entity_id INT, fao_area_id INT, year INT")
+    combos = spark.createDataFrame([("fao", 1, 21), ("fao", 2, 21)], "combo_kind STRING, eez_id INT, fao_area_id INT")
+    zones = spark.createDataFrame([(1, 1995, 5, True), (2, 1980, 6, True)], "eez_id INT, declaration_year INT, "
+                                  "is_home_eez_of_fishing_entity_id INT, is_currently_used_for_reconstruction BOOLEAN")
+    found = hybrid.undeclared_eezs(contexts, combos, zones)
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {r.fishing_entity_id for r in rows} == set(range(200)) - {5} and all(r.eezs == [1] for r in rows)
+    assert len({r.task for r in rows}) > 1
