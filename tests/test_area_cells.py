@@ -47,3 +47,14 @@ def test_cells_of_each_kind_of_area_and_layer(spark):
     areas = [(1, 1, 10), (1, 1, 11), (1, 2, 20), (1, 2, 21), (2, 1, 10), (2, 1, 11), (2, 1, 20), (2, 1, 21),
              (2, 2, 20), (2, 2, 20), (2, 2, 21), (2, 2, 21), (3, 1, 21)]
     assert sorted(map(tuple, found)) == sorted((*a, layer) for a in areas for layer in (1, 2, 3) if layer != 2 or a[2] in (10, 20))
+
+
+def test_each_task_lists_one_layer_after_another(spark):
+    pieces = spark.createDataFrame(
+        [(False, 1, 1, 10, 1.0, True), (False, 1, 1, 11, 2.0, False)],
+        "_by_depth BOOLEAN, _piece INT, allocation_simple_area_id INT, cell_id INT, water_area DOUBLE, _open BOOLEAN")
+    members = spark.range(1, 100).selectExpr("cast(id as int) hybrid_area_id", "1 contains_simple_area_id")
+    tasks = cells.generic_area_cells(members, pieces).where("allocation_area_type_id = 2").select("data_layer_id").rdd.glom().collect()
+    layers = [[row[0] for row in task] for task in tasks]
+    assert sum(map(len, layers)) == 99 * 5
+    assert all(task == sorted(task) for task in layers)
