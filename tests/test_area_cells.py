@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from catchgrid.operators import cells
+from catchgrid.plans import jobs
 from catchgrid.plans.pipeline import Pipeline
+from catchgrid.sinks.tables import write_committed
 
 
 @pytest.fixture()
@@ -58,3 +61,15 @@ def test_each_task_lists_one_layer_after_another(spark):
     layers = [[row[0] for row in task] for task in tasks]
     assert sum(map(len, layers)) == 99 * 5
     assert all(task == sorted(task) for task in layers)
+
+
+def test_stored_cells_that_areas_share_take_little_room(spark, tmp_path, monkeypatch):
+    """300 areas list the same 3,000 cells, which lie in no simple order."""
+    rows = spark.range(0, 900_000, 1, 1).selectExpr(
+        "cast(id div 3000 as int) generic_area_id", "cast(pmod(hash(id % 3000), 1000000) as int) cell_id",
+        "pmod(hash(id % 3000), 100003) / 7 water_area")
+    monkeypatch.setattr(jobs, "DERIVED_TABLES", (("generic_area_cells", ("generic_area_cells",), ()),))
+    jobs._store_derived(SimpleNamespace(spark=spark, generic_area_cells=rows), str(tmp_path / "derived"))
+    write_committed(rows, str(tmp_path / "plain"))
+    small, plain = (sum(f.stat().st_size for f in (tmp_path / d).rglob("*.parquet")) for d in ("derived", "plain"))
+    assert small < plain / 3
