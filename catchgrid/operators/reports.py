@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catchgrid import rules
 from catchgrid.functions.columns import safe_ratio
 from catchgrid.functions.lookups import allocation_years, code_lookup
+from catchgrid.operators.area_weights import PART_KEY, AreaWeights
 
 UID = "universal_data_id"
 UA = "unique_area_id"
@@ -41,10 +42,19 @@ def group_shares(rows: DataFrame) -> DataFrame:
     )
 
 
-def group_cells(groups: DataFrame, weights: DataFrame) -> DataFrame:
-    """Groups joined to the weighted cells of their (area, taxon): non-null contributions only."""
-    cells = groups.filter(F.col("_n_catch") > 0).join(
-        weights.filter(F.col("weight").isNotNull()), [UA, "taxon_key"])
+def group_cells(groups: DataFrame, weights: DataFrame | AreaWeights, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Groups joined to the weighted cells of their (area, taxon): non-null contributions only.
+
+    With ``AreaWeights``, groups that share ``keys`` and a simple area are put together before they are repeated for
+    its cells. Used areas grow with the catch, simple areas don't.
+    """
+    caught = groups.filter(F.col("_n_catch") > 0)
+    if isinstance(weights, AreaWeights):
+        merged = caught.join(weights.parts, UA).groupBy(*dict.fromkeys([*keys, *PART_KEY, "last_band", "restricted"])).agg(
+            F.sum("_share").alias("_share"), F.max("_has_pos").alias("_has_pos"), F.max("_has_neg").alias("_has_neg"))
+        cells = weights.cells_of(merged).filter(F.col("weight").isNotNull())
+    else:
+        cells = caught.join(weights.filter(F.col("weight").isNotNull()), [UA, "taxon_key"])
     positive = ((F.col("weight") > 0) & F.col("_has_pos")) | ((F.col("weight") < 0) & F.col("_has_neg"))
     return cells.withColumn("_amount", F.col("_share") * F.col("weight")).withColumn("_positive", positive)
 
@@ -90,8 +100,8 @@ def allocated_catch_by_eez_year(rows: DataFrame, weights: DataFrame, simple: Dat
         F.col("eez_id").cast("int"), F.col("year").cast("int"), "total_catch")
 
 
-def allocated_catch_by_entity_year(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    cells = group_cells(group_shares(rows), weights)
+def allocated_catch_by_entity_year(rows: DataFrame, weights: DataFrame | AreaWeights) -> DataFrame:
+    cells = group_cells(group_shares(rows), weights, (FLEET, "year"))
     return cells.groupBy(FLEET, "year").agg(
         F.sum("_amount").alias("total_catch"),
         F.count_distinct(F.when(F.col("_positive"), F.col("cell_id"))).alias("n_cells"),
@@ -99,14 +109,16 @@ def allocated_catch_by_entity_year(rows: DataFrame, weights: DataFrame) -> DataF
              F.col("n_cells").cast("long"))
 
 
-def allocated_catch_by_taxon_year(rows: DataFrame, weights: DataFrame) -> DataFrame:
-    cells = group_cells(group_shares(rows), weights)
+def allocated_catch_by_taxon_year(rows: DataFrame, weights: DataFrame | AreaWeights,
+                                  by_area: DataFrame | None = None) -> DataFrame:
+    """``by_area`` has the total weights of simple areas, needed if ``weights`` don't list the pairs of area and taxon."""
+    cells = group_cells(group_shares(rows), weights, ("taxon_key", "year"))
     totals = cells.groupBy("taxon_key", "year").agg(
         F.sum("_amount").alias("total_catch"),
         F.count_distinct(F.when(F.col("_positive"), F.col("cell_id"))).alias("n_cells"),
     )
     # All rows of a record share its taxon and year: count each contributing record once.
-    pairs = weights.filter(F.col("weight").isNotNull()).select(UA, "taxon_key").distinct().withColumn(
+    pairs = (weights if by_area is None else by_area).filter(F.col("weight").isNotNull()).select(UA, "taxon_key").distinct().withColumn(
         "_has_cells", F.lit(True))
     flagged = rows.filter(F.col("catch_amount").isNotNull()).join(pairs, [UA, "taxon_key"], "left")
     records = flagged.filter(F.col("_has_cells")).groupBy("taxon_key", "year").agg(
@@ -150,9 +162,9 @@ def cell_catch_percentiles(by_cell_year: DataFrame, accuracy: int = 10000) -> Da
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def distinct_cells_approx(rows: DataFrame, weights: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_cells_approx(rows: DataFrame, weights: DataFrame | AreaWeights, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimate of the distinct cells each fleet's catch reaches."""
-    cells = group_cells(group_shares(rows), weights).filter(F.col("_positive"))
+    cells = group_cells(group_shares(rows), weights, (FLEET,)).filter(F.col("_positive"))
     return cells.groupBy(FLEET).agg(F.approx_count_distinct("cell_id", rsd).alias("approx_cells")).select(
         F.col(FLEET).cast("int"), F.col("approx_cells").cast("long"))
 

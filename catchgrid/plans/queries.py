@@ -257,13 +257,13 @@ def allocated_catch_by_eez_year(spark: SparkSession, root: str) -> DataFrame:
 def allocated_catch_by_entity_year(spark: SparkSession, root: str) -> DataFrame:
     """Weighted allocated catch and cells reached per original fleet and year."""
     p = _pipeline(spark, root)
-    return reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+    return reports.allocated_catch_by_entity_year(_report_rows(p), p.weights)
 
 
 def allocated_catch_by_taxon_year(spark: SparkSession, root: str) -> DataFrame:
     """Weighted allocated catch, cells and records per taxon and year."""
     p = _pipeline(spark, root)
-    return reports.allocated_catch_by_taxon_year(_report_rows(p), p.cell_weights)
+    return reports.allocated_catch_by_taxon_year(_report_rows(p), p.weights, p.area_weights)
 
 
 def foreign_zone_catch_share(spark: SparkSession, root: str) -> DataFrame:
@@ -286,13 +286,13 @@ def cell_catch_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def distinct_cells_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct cells each fleet's catch reaches."""
     p = _pipeline(spark, root)
-    return reports.distinct_cells_approx(_report_rows(p), p.cell_weights)
+    return reports.distinct_cells_approx(_report_rows(p), p.weights)
 
 
 def allocation_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     """Reported against allocated catch per fleet and year."""
     p = _pipeline(spark, root)
-    by_fleet = reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+    by_fleet = reports.allocated_catch_by_entity_year(_report_rows(p), p.weights)
     return reports.allocation_conservation_check(p.shared_catch_records, by_fleet)
 
 
@@ -416,7 +416,7 @@ def catch_release_changes(spark: SparkSession, root: str) -> DataFrame:
 def allocation_change_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Change of each fleet's allocated catch per year since the previous data release."""
     releases = [Pipeline(Snapshot.previous_release(spark, root)), _pipeline(spark, root)]
-    return reviews.allocation_change(*(reports.allocated_catch_by_entity_year(_report_rows(p), p.cell_weights)
+    return reviews.allocation_change(*(reports.allocated_catch_by_entity_year(_report_rows(p), p.weights)
                                        for p in releases))
 
 

@@ -45,6 +45,16 @@ def test_by_entity_year(setup):
     _close(got, want)
 
 
+def test_cells_by_simple_area_give_the_same_reports(setup):
+    p, rows, _ = setup
+    for of_cells, of_parts, keys in (
+            (reports.allocated_catch_by_entity_year(rows, p.cell_weights), reports.allocated_catch_by_entity_year(rows, p.weights), 2),
+            (reports.allocated_catch_by_taxon_year(rows, p.cell_weights),
+             reports.allocated_catch_by_taxon_year(rows, p.weights, p.area_weights), 2),
+            (reports.distinct_cells_approx(rows, p.cell_weights), reports.distinct_cells_approx(rows, p.weights), 1)):
+        _close(*({r[:keys]: r[keys:] for r in df.collect()} for df in (of_parts, of_cells)))
+
+
 def test_by_taxon_year(setup):
     p, rows, c = setup
     got = {(r[0], r[1]): (r[2], r[3], r[4]) for r in reports.allocated_catch_by_taxon_year(rows, p.cell_weights).collect()}
